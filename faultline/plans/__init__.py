@@ -1 +1,16 @@
+"""Jobs over a folder of sensor tables and the SQL that states their results."""
 
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str | None:
+    """The DuckDB SQL stating what job `name` returns, if one is kept beside it."""
+    path = resources.files(__package__).joinpath("sql", f"{name}.sql")
+    return path.read_text() if path.is_file() else None
+
+
+def reference_sql_names() -> list[str]:
+    folder = resources.files(__package__).joinpath("sql")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
