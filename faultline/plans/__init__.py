@@ -4,13 +4,25 @@ from __future__ import annotations
 
 from importlib import resources
 
+# Packages whose sql/ folder holds one statement per job, named after the job.
+_SQL_PACKAGES = ("faultline.plans", "faultline.streaming")
+
+
+def _sql_files():
+    for package in _SQL_PACKAGES:
+        folder = resources.files(package).joinpath("sql")
+        for path in folder.iterdir():
+            if path.name.endswith(".sql"):
+                yield path.name[:-4], path
+
 
 def reference_sql(name: str) -> str | None:
     """The DuckDB SQL stating what job `name` returns, if one is kept beside it."""
-    path = resources.files(__package__).joinpath("sql", f"{name}.sql")
-    return path.read_text() if path.is_file() else None
+    for n, path in _sql_files():
+        if n == name:
+            return path.read_text()
+    return None
 
 
 def reference_sql_names() -> list[str]:
-    folder = resources.files(__package__).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(n for n, _ in _sql_files())

@@ -13,6 +13,8 @@ nulls); integer columns stay integers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +37,9 @@ DAILY_MODEL_COLUMNS = [
 ENSEMBLE_FEATURES = [*SENSORS, *EXTENDED_ROW_FEATURES, *DAILY_MODEL_COLUMNS]
 
 
-def single_matrix(labelled: DataFrame) -> DataFrame:
-    """(ID, label, 25 features) of clean labelled readings, nulls as 0."""
-    feats = row_features(labelled, BASIC).select("ID", "label", *SINGLE_MODEL_FEATURES)
+def single_matrix(labelled: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """(ID, label, 25 features) of clean labelled readings, nulls as 0; `extra` columns pass through."""
+    feats = row_features(labelled, BASIC).select("ID", "label", *extra, *SINGLE_MODEL_FEATURES)
     return feats.fillna(0, subset=SINGLE_MODEL_FEATURES).fillna(0.0, subset=SINGLE_MODEL_FEATURES)
 
 

@@ -38,7 +38,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    configured = sc.getConf().get(CHECKPOINT_CONF, None)
     current = sc.getCheckpointDir()
     if configured:
         if not current:
@@ -48,10 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs on a cluster")
-    path = tempfile.mkdtemp(prefix="faultline-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="faultline-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:

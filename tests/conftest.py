@@ -18,9 +18,7 @@ def sf_dir(sf: str) -> str:
 def spark():
     session = local_session("faultline-tests", shuffle_partitions=8)
     if not session.sparkContext.getCheckpointDir():
-        path = tempfile.mkdtemp(prefix="faultline-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="faultline-test-ckpt-"))
     yield session
 
 
