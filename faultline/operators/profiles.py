@@ -17,9 +17,8 @@ from faultline.operators.features import EXTREME_LOG, sensor_logs
 
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (a broadcast equi-join)."""
-    key = "_one"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
+    """Attach the columns of a one-row aggregate to every row as scalar subqueries (computed once)."""
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
 
 
 def rule_flag(df: DataFrame) -> Column:

@@ -90,8 +90,5 @@ def frequent_dates(readings: DataFrame, support: float = 0.02, key: str = "Date"
     task emits at most one row per date.
     """
     per_date = readings.groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = readings.agg(F.count(F.lit(1)).alias("_n"))
-    joined = per_date.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-    return joined.where(F.col(key).isNotNull() & (F.col("approx_rows") >= F.lit(support) * F.col("_n"))).select(
-        key, "approx_rows"
-    )
+    total = readings.agg(F.count(F.lit(1))).scalar()
+    return per_date.where(F.col(key).isNotNull() & (F.col("approx_rows") >= F.lit(support) * total)).select(key, "approx_rows")
