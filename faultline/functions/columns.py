@@ -69,6 +69,11 @@ def safe_ratio(num: Column, den: Column, default: float | None = 0.0) -> Column:
     return r if default is None else F.coalesce(r, F.lit(float(default)))
 
 
+def valid_target(c: str | Column) -> Column:
+    """True when the stored target is exactly "0" or "1" (an IN filter the Parquet scan can use)."""
+    return col_of(c).cast("string").isin("0", "1")
+
+
 def label_from_target(c: str | Column) -> Column:
     """0 or 1 for a target stored exactly as "0" / "1" (or integer 0 / 1), else null."""
     c = col_of(c).cast("string")

@@ -40,13 +40,13 @@ ENSEMBLE_FEATURES = [*SENSORS, *EXTENDED_ROW_FEATURES, *DAILY_MODEL_COLUMNS]
 def single_matrix(labelled: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """(ID, label, 25 features) of clean labelled readings, nulls as 0; `extra` columns pass through."""
     feats = row_features(labelled, BASIC).select("ID", "label", *extra, *SINGLE_MODEL_FEATURES)
-    return feats.fillna(0, subset=SINGLE_MODEL_FEATURES).fillna(0.0, subset=SINGLE_MODEL_FEATURES)
+    return feats.fillna(0, subset=SINGLE_MODEL_FEATURES)
 
 
 def single_matrix_unlabelled(readings: DataFrame) -> DataFrame:
     """(ID, 25 features) of readings to score, nulls as 0."""
     feats = row_features(readings, BASIC).select("ID", *SINGLE_MODEL_FEATURES)
-    return feats.fillna(0, subset=SINGLE_MODEL_FEATURES).fillna(0.0, subset=SINGLE_MODEL_FEATURES)
+    return feats.fillna(0, subset=SINGLE_MODEL_FEATURES)
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -73,4 +73,4 @@ def ensemble_matrix(labelled: DataFrame, test: DataFrame, all_train: DataFrame,
     )
     enriched = attach_daily(row_features(rows, EXTENDED), daily)
     out = enriched.select("ID", "label", "split", *ENSEMBLE_FEATURES)
-    return out.fillna(0, subset=ENSEMBLE_FEATURES).fillna(0.0, subset=ENSEMBLE_FEATURES)
+    return out.fillna(0, subset=ENSEMBLE_FEATURES)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.functions.columns import SENSORS, as_timestamp_ntz, label_from_target, nan_to_null
+from faultline.functions.columns import SENSORS, as_timestamp_ntz, label_from_target, nan_to_null, valid_target
 
 TRAIN = "train_readings"
 TEST = "test_readings"
@@ -96,8 +96,8 @@ def ingest_labelled(df: DataFrame, on_invalid: str = "quarantine") -> Ingested:
     if on_invalid not in ("quarantine", "fail"):
         raise ValueError("on_invalid must be 'quarantine' or 'fail'")
     check_columns(df, _readings_schema(True))
-    valid = label_from_target("target").isNotNull()
-    quarantine = df.where(~valid)
+    valid = valid_target("target")
+    quarantine = df.where(~F.coalesce(valid, F.lit(False)))
     if on_invalid == "fail":
         bad = quarantine.limit(1).count()
         if bad:
