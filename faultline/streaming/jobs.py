@@ -33,9 +33,9 @@ ROW_FEATURE_COLUMNS = [
 
 def stream_row_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extended row features of each arriving test reading, appended once per reading."""
-    path = stream_location(spark, "row_features", base_dir)
     rows = feat.row_features(clean_readings(table_stream(spark, base_dir, TEST), labelled=False), feat.EXTENDED)
     out = rows.select(*ROW_FEATURE_COLUMNS)
+    path = stream_location(spark, "row_features", base_dir, out.schema.json())
     append_to(out, path, "row_features")
     return read_appended(spark, path, out.schema)
 
@@ -54,18 +54,18 @@ def extreme_alerts(readings: DataFrame) -> DataFrame:
 
 def stream_extreme_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """One alert per arriving test reading whose X3 or X4 log is in the fault range."""
-    path = stream_location(spark, "extreme_alerts", base_dir)
     out = extreme_alerts(clean_readings(table_stream(spark, base_dir, TEST), labelled=False))
+    path = stream_location(spark, "extreme_alerts", base_dir, out.schema.json())
     append_to(out, path, "extreme_alerts")
     return read_appended(spark, path, out.schema)
 
 
 def stream_labelled_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean labelled readings, one per ID however late a resent copy arrives; bad labels quarantined."""
-    path = stream_location(spark, "labelled_ingest", base_dir)
     raw = table_stream(spark, base_dir, TRAIN)
     valid = label_from_target("target").isNotNull()
     clean = clean_readings(raw.where(valid), labelled=True).dropDuplicates(["ID"])
+    path = stream_location(spark, "labelled_ingest", base_dir, clean.schema.json())
     append_to(raw.where(~valid), f"{path}/quarantine", "labelled_quarantine")
     append_to(clean, path, "labelled_ingest")
     return read_appended(spark, path, clean.schema)
@@ -76,7 +76,7 @@ ANOMALY_COLUMNS = ["Date", "n", "anomalies", "rate"]
 
 def stream_anomaly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-date labelled rows and anomalies, updated as readings (late ones too) arrive."""
-    path = stream_location(spark, "anomaly_counts", base_dir)
+    path = stream_location(spark, "anomaly_counts", base_dir, ",".join(ANOMALY_COLUMNS))
     rows = clean_readings(table_stream(spark, base_dir, TRAIN).where(label_from_target("target").isNotNull()), labelled=True)
     counts = (
         rows.where(F.col("Date").isNotNull())
@@ -93,7 +93,7 @@ DAILY_COLUMNS = ["Date", "d_X3_max", "d_X4_max", "d_X3_mean", "d_X4_mean", "d_X3
 
 def stream_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-date sensor statistics over both tables, updated as late readings arrive."""
-    path = stream_location(spark, "daily_stats", base_dir)
+    path = stream_location(spark, "daily_stats", base_dir, ",".join(DAILY_COLUMNS))
     train = clean_readings(table_stream(spark, base_dir, TRAIN), labelled=True)
     test = clean_readings(table_stream(spark, base_dir, TEST), labelled=False)
     pooled = pool_readings(train, test)
@@ -118,7 +118,8 @@ def stream_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score arriving test readings with the fitted single-model preset and its tuned threshold."""
     model, threshold = single_model_parts(spark, base_dir)
-    path = stream_location(spark, "scoring", base_dir)
+    variant = f"{model.extractParamMap()}|{model.totalNumNodes}|{threshold!r}"
+    path = stream_location(spark, "scoring", base_dir, variant)
     readings = clean_readings(table_stream(spark, base_dir, TEST), labelled=False)
     matrix = single_matrix_unlabelled(readings)
     assembled = VectorAssembler(inputCols=SINGLE_MODEL_FEATURES, outputCol="features", handleInvalid="keep").transform(matrix)

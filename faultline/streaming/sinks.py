@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 from faultline.session import stable_path
 
 
-def stream_location(spark: SparkSession, name: str, source_dir: str) -> str:
-    """Stable output folder of a named stream over one source folder."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+def stream_location(spark: SparkSession, name: str, source_dir: str, variant: str = "") -> str:
+    """Stable output folder of a named stream over one source folder.
+
+    `variant` names what else the output depends on (its schema, a model),
+    so a changed job starts a new table instead of resuming an old one.
+    """
+    tag = hashlib.sha1(f"{source_dir.rstrip('/')}|{variant}".encode()).hexdigest()[:12]
     return stable_path(spark, "streams", name, tag)
 
 
