@@ -112,18 +112,23 @@ _MODELS: dict[tuple, GBTClassificationModel] = {}
 _LOCK = threading.Lock()
 
 
-def _key(preset: BoostedTrees, data: DataFrame) -> tuple:
-    return (preset, data.semanticHash(), tuple(data.columns))
+def _key(preset: BoostedTrees, data: DataFrame, rows_key: tuple | None) -> tuple:
+    # rows_key describes the training rows (tables, folds, split); without it
+    # only the same DataFrame plan is recognised.
+    return (preset, rows_key if rows_key is not None else data.semanticHash(), tuple(data.columns))
 
 
-def fit_many(jobs: Sequence[tuple[BoostedTrees, DataFrame]], parallelism: int = DEFAULT_PARALLELISM) -> list[GBTClassificationModel]:
-    """Fit (preset, rows) pairs concurrently; fits already made in this session are reused."""
-    keys = [_key(p, d) for p, d in jobs]
+def fit_many(
+    jobs: Sequence[tuple[BoostedTrees, DataFrame] | tuple[BoostedTrees, DataFrame, tuple | None]],
+    parallelism: int = DEFAULT_PARALLELISM,
+) -> list[GBTClassificationModel]:
+    """Fit (preset, rows[, rows_key]) jobs concurrently; fits already made in this session are reused."""
+    keys = [_key(j[0], j[1], j[2] if len(j) > 2 else None) for j in jobs]
     todo = {}
     with _LOCK:
         for key, job in zip(keys, jobs):
             if key not in _MODELS and key not in todo:
-                todo[key] = job
+                todo[key] = job[:2]
 
     def fit(item):
         key, (preset, data) = item
@@ -173,16 +178,22 @@ def cross_validate(
     k: int,
     refit: bool = True,
     parallelism: int = DEFAULT_PARALLELISM,
+    rows_key: tuple | None = None,
 ) -> tuple[CrossValidated, list[GBTClassificationModel]]:
     """Fit every (fold, member) model and the full refits together; score held-out rows.
 
     `frame` is a cached training frame with a fold column.  Each held-out
     fold is scored only by models trained without it, by the mean of the
-    members' probabilities.
+    members' probabilities.  `rows_key` describes the frame's rows so that
+    later jobs over the same rows reuse the fits.
     """
-    jobs = [(p, frame.where(F.col("fold") != f)) for f in range(k) for p in presets]
+
+    def key(part):
+        return None if rows_key is None else (*rows_key, part)
+
+    jobs = [(p, frame.where(F.col("fold") != f), key(("without_fold", f))) for f in range(k) for p in presets]
     if refit:
-        jobs += [(p, frame) for p in presets]
+        jobs += [(p, frame, key(("all",))) for p in presets]
     models = fit_many(jobs, parallelism)
     per_fold = [models[f * len(presets) : (f + 1) * len(presets)] for f in range(k)]
     refits = models[k * len(presets) :] if refit else []

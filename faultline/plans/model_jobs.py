@@ -38,7 +38,7 @@ def _ensemble(spark: SparkSession, base_dir: str, with_folds: bool = True):
     train, test = _raw(spark, base_dir)
     data = scoring.ensemble_training_set(train, test, scoring.ENSEMBLE.folds, scoring.ENSEMBLE.seed)
     if not with_folds:
-        return data, None, fit_many([(m, data.train) for m in scoring.ENSEMBLE.members])
+        return data, None, fit_many([(m, data.train, (*data.rows_key, ("all",))) for m in scoring.ENSEMBLE.members])
     cv, refits = scoring.cross_validated(scoring.ENSEMBLE, data)
     return data, cv, refits
 
@@ -132,7 +132,8 @@ def time_based_validation(spark: SparkSession, base_dir: str, holdout_days: int
     split = labelled.withColumn("fold", (F.to_date("Date") > F.lit(cutoff)).cast("int"))
     frame = training_frame(single_matrix(split, extra=("fold",)), SINGLE_MODEL_FEATURES)
     train_rows, valid_rows = frame.where("fold = 0"), frame.where("fold = 1")
-    model = fit_many([(V1, train_rows)])[0]
+    key = ("time_based", tuple(sorted(read_table(spark, base_dir, TRAIN).inputFiles())), cutoff.isoformat(), "train")
+    model = fit_many([(V1, train_rows, key)])[0]
     scored = probability(model, valid_rows, "score")
     threshold, f1 = metrics.tune_threshold(scored, 0.01)
     counts = frame.groupBy().agg(F.count_if(F.col("fold") == 0).alias("n_train"), F.count_if(F.col("fold") == 1).alias("n_valid"))

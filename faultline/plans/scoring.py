@@ -68,6 +68,7 @@ class TrainingSet:
     test: DataFrame
     features: list[str]
     ingested: Ingested
+    rows_key: tuple = ()
 
 
 @dataclass
@@ -86,6 +87,12 @@ class ScoringReport:
     extras: dict = field(default_factory=dict)
 
 
+def rows_key(name: str, train_raw: DataFrame, test_raw: DataFrame | None, k: int, seed: int) -> tuple:
+    """What a training set is built from: the job, its input files, folds and seed."""
+    test_files = tuple(sorted(test_raw.inputFiles())) if test_raw is not None else ()
+    return (name, tuple(sorted(train_raw.inputFiles())), test_files, k, seed)
+
+
 def single_training_set(train_raw: DataFrame, test_raw: DataFrame | None, k: int = 5, seed: int = 42) -> TrainingSet:
     ing = ingest_labelled(train_raw)
     matrix = assign_folds(single_matrix(ing.rows), k=k, seed=seed)
@@ -93,7 +100,7 @@ def single_training_set(train_raw: DataFrame, test_raw: DataFrame | None, k: int
     test = None
     if test_raw is not None:
         test = training_frame(single_matrix_unlabelled(ingest_unlabelled(test_raw)), SINGLE_MODEL_FEATURES, keep=("ID",))
-    return TrainingSet(train, test, list(SINGLE_MODEL_FEATURES), ing)
+    return TrainingSet(train, test, list(SINGLE_MODEL_FEATURES), ing, rows_key("single", train_raw, None, k, seed))
 
 
 def ensemble_training_set(train_raw: DataFrame, test_raw: DataFrame, k: int = 3, seed: int = 42) -> TrainingSet:
@@ -103,7 +110,9 @@ def ensemble_training_set(train_raw: DataFrame, test_raw: DataFrame, k: int = 3,
     train_rows = assign_folds(matrix.where(F.col("split") == "train").drop("split"), k=k, seed=seed)
     train = training_frame(train_rows, ENSEMBLE_FEATURES, keep=("ID",))
     test_rows = matrix.where(F.col("split") == "test").drop("split", "label")
-    return TrainingSet(train, training_frame(test_rows, ENSEMBLE_FEATURES, keep=("ID",)), list(ENSEMBLE_FEATURES), ing)
+    test_frame = training_frame(test_rows, ENSEMBLE_FEATURES, keep=("ID",))
+    # The daily features pool the test rows, so the test files are part of the key.
+    return TrainingSet(train, test_frame, list(ENSEMBLE_FEATURES), ing, rows_key("ensemble", train_raw, test_raw, k, seed))
 
 
 def training_set(plan: ScoringPlan, train_raw: DataFrame, test_raw: DataFrame) -> TrainingSet:
@@ -130,7 +139,7 @@ def run(
 ) -> ScoringReport:
     """Run a scoring job end to end and optionally write the submission CSV."""
     data = training_set(plan, train_raw, test_raw)
-    cv, refits = cross_validate(data.train, plan.members, plan.folds)
+    cv, refits = cross_validate(data.train, plan.members, plan.folds, rows_key=data.rows_key)
     oof = cv.scores.persist()
 
     per_fold = metrics.fold_f1(oof, 0.5)
@@ -173,4 +182,4 @@ def log_report(report: ScoringReport, plan: ScoringPlan) -> None:
 
 
 def cross_validated(plan: ScoringPlan, data: TrainingSet, refit: bool = True) -> tuple[CrossValidated, list]:
-    return cross_validate(data.train, plan.members, plan.folds, refit=refit)
+    return cross_validate(data.train, plan.members, plan.folds, refit=refit, rows_key=data.rows_key)
