@@ -16,7 +16,7 @@ def _sql_files():
                 yield path.name[:-4], path
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """The DuckDB SQL stating what job `name` returns, if one is kept beside it."""
     for n, path in _sql_files():
         if n == name:
@@ -24,5 +24,5 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(n for n, _ in _sql_files())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from faultline.plans import reference_sql
+from faultline.plans import expected_sql
 from faultline.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, sf_dir
@@ -15,7 +15,7 @@ def test_stream_matches_sql_and_restarts_cleanly(spark, name):
     base = sf_dir("odd")
     first = getattr(stream_jobs, name)(spark, base).collect()
     again = getattr(stream_jobs, name)(spark, base)
-    rel = duck_for(base).sql(reference_sql(name))
+    rel = duck_for(base).sql(expected_sql(name))
     assert_same_rows(again.collect(), rel.fetchall(), again.columns, rel=1e-9)
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again.collect()), key=repr)
 
