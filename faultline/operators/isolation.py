@@ -38,25 +38,6 @@ class IsolationForest:
     trees: list[np.ndarray]
     subsample: int
 
-    def path_lengths(self, x: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(x))
-        for tree in self.trees:
-            node = np.zeros(len(x), dtype=np.int64)
-            depth = np.zeros(len(x))
-            active = tree[node, 0] >= 0
-            while active.any():
-                idx = np.nonzero(active)[0]
-                n = node[idx]
-                go_left = x[idx, tree[n, 0].astype(np.int64)] < tree[n, 1]
-                node[idx] = np.where(go_left, tree[n, 2], tree[n, 3]).astype(np.int64)
-                depth[idx] += 1
-                active = tree[node, 0] >= 0
-            total += depth + np.array([_c(s) for s in tree[node, 4]])
-        return total / len(self.trees)
-
-    def scores(self, x: np.ndarray) -> np.ndarray:
-        return np.power(2.0, -self.path_lengths(x) / _c(self.subsample))
-
 
 def _grow(x: np.ndarray, rng: np.random.Generator, limit: int) -> np.ndarray:
     nodes: list[list[float]] = []
@@ -104,14 +85,43 @@ def fit(df: DataFrame, features: Sequence[str], trees: int = TREES, subsample: i
 
 
 def score(df: DataFrame, forest: IsolationForest, out_col: str = "iso_score") -> DataFrame:
-    """Adds the anomaly score in (0, 1]; higher means easier to isolate."""
-    features = forest.features
+    """Adds the anomaly score in (0, 1]; higher means easier to isolate.
+
+    The task function closes over plain arrays only, so executors need
+    nothing but NumPy and pandas to run it.
+    """
+    features = list(forest.features)
+    trees = [t.copy() for t in forest.trees]
+    norm = _c(forest.subsample)
     schema = f"{', '.join(f'`{c}` {t}' for c, t in df.dtypes)}, `{out_col}` double"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        euler = 0.5772156649015329
+
+        def unsuccessful_search(n: np.ndarray) -> np.ndarray:
+            n = n.astype("float64")
+            out = np.where(n == 2, 1.0, 0.0)
+            big = n > 2
+            out[big] = 2.0 * (np.log(n[big] - 1) + euler) - 2.0 * (n[big] - 1) / n[big]
+            return out
+
         for pdf in batches:
             x = pdf[features].astype("float64").fillna(0.0).to_numpy()
-            pdf[out_col] = forest.scores(x) if len(x) else np.zeros(0)
+            total = np.zeros(len(x))
+            for tree in trees:
+                node = np.zeros(len(x), dtype=np.int64)
+                depth = np.zeros(len(x))
+                active = tree[node, 0] >= 0
+                while active.any():
+                    idx = np.nonzero(active)[0]
+                    n = node[idx]
+                    left = x[idx, tree[n, 0].astype(np.int64)] < tree[n, 1]
+                    node[idx] = np.where(left, tree[n, 2], tree[n, 3]).astype(np.int64)
+                    depth[idx] += 1
+                    active = tree[node, 0] >= 0
+                total += depth + unsuccessful_search(tree[node, 4])
+            mean = total / max(len(trees), 1)
+            pdf[out_col] = np.power(2.0, -mean / norm) if len(x) else np.zeros(0)
             yield pdf
 
     return df.mapInPandas(run, schema)
