@@ -8,8 +8,12 @@ hashed into buckets, a small table of per-(label, bucket) counts gives each
 bucket its offset, and the rank inside a bucket is a window partitioned by
 (label, bucket).  The bucket count grows with the number of IDs and is a
 function of the ID set only, so the assignment depends only on the seed, k
-and the (ID, label) pairs, never on row order or partitioning.  Copies of
-a reading share its fold (dense rank).
+and the (ID, label) pairs, never on row order or partitioning.
+
+Copies of a reading share its fold: folds are dealt to distinct (ID, label)
+pairs (the distinct collapses copies before its shuffle) and joined back to
+every row, a join whose hot keys adaptive execution splits, so even an ID
+copied into a third of all rows never lands in one window task.
 """
 
 from __future__ import annotations
@@ -40,25 +44,38 @@ def assign_folds(
     ids_per_bucket: int = IDS_PER_BUCKET,
 ) -> DataFrame:
     """Adds a stratified fold 0..k-1 to every row; rows with equal ID share it."""
-    buckets = _bucket_count(df, id_col, ids_per_bucket)
+    ids = df.select(id_col, label_col).distinct()
+    folds = deal_folds(ids, k, seed, id_col, label_col, fold_col, ids_per_bucket)
+    return df.join(folds, [id_col, label_col])
+
+
+def deal_folds(
+    ids: DataFrame,
+    k: int,
+    seed: int,
+    id_col: str = "ID",
+    label_col: str = "label",
+    fold_col: str = "fold",
+    ids_per_bucket: int = IDS_PER_BUCKET,
+) -> DataFrame:
+    """(ID, label, fold) for distinct (ID, label) pairs, dealt round-robin per label."""
+    buckets = _bucket_count(ids, id_col, ids_per_bucket)
     h = F.xxhash64(F.lit(int(seed)).cast("bigint"), F.col(id_col))
-    keyed = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
-    sizes = keyed.groupBy(label_col, "_b").agg(F.count_distinct(id_col).alias("_m"))
+    keyed = ids.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    sizes = keyed.groupBy(label_col, "_b").agg(F.count(F.lit(1)).alias("_m"))
     before = Window.partitionBy(label_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     # At most 2 * buckets rows, a size fixed by construction.
     offsets = sizes.select(label_col, "_b", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_off"))
-    rank = F.dense_rank().over(Window.partitionBy(label_col, "_b").orderBy("_h", id_col))
+    rank = F.row_number().over(Window.partitionBy(label_col, "_b").orderBy("_h", id_col))
     return (
         keyed.join(F.broadcast(offsets), [label_col, "_b"])
-        .withColumn(fold_col, F.pmod(F.col("_off") + rank - 1, F.lit(k)).cast("int"))
-        .drop("_h", "_b", "_off")
+        .select(id_col, label_col, F.pmod(F.col("_off") + rank - 1, F.lit(k)).cast("int").alias(fold_col))
     )
 
 
 def stratified_folds(labelled: DataFrame, k: int = 5, seed: int = 42, id_col: str = "ID", label_col: str = "label") -> DataFrame:
     """One row per distinct ID: (ID, label, fold)."""
-    ids = labelled.select(id_col, label_col).distinct()
-    return assign_folds(ids, k, seed, id_col, label_col).select(id_col, label_col, "fold")
+    return deal_folds(labelled.select(id_col, label_col).distinct(), k, seed, id_col, label_col)
 
 
 def fold_split(with_fold: DataFrame, k: int, fold_col: str = "fold", label_col: str = "label") -> DataFrame:
