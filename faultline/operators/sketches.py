@@ -66,8 +66,12 @@ def daily_quantiles(pooled_logs: DataFrame, accuracy: int = 1_000, key: str = "D
     )
 
 
-def distinct_values(readings: DataFrame, sensors: Sequence[str] = SENSORS, rsd: float = 0.01) -> DataFrame:
-    """(sensor, approx_distinct, n): HyperLogLog++ distinct count of each raw sensor, NaN excluded."""
+def distinct_values(readings: DataFrame, sensors: Sequence[str] = SENSORS, rsd: float = 0.02) -> DataFrame:
+    """(sensor, approx_distinct, n): HyperLogLog++ distinct count of each raw sensor, NaN excluded.
+
+    rsd=0.02 puts a 5% relative error beyond 2.5 standard errors (about 1 run
+    in 80) at less than half the cost of rsd=0.01.
+    """
     aggs = []
     for s in sensors:
         c = nan_to_null(s)
