@@ -264,3 +264,32 @@ def submission_alignment(test: DataFrame, template: DataFrame, id_col: str = "ID
         F.count_if(label_from_target(target_col).isNull()).alias("bad_targets"),
     )
     return with_scalars(ids, rows)
+
+
+def sensor_log_correlations(labelled: DataFrame) -> DataFrame:
+    """Pearson correlation of every pair of sensor logs within each class, in one pass.
+
+    Shows which sensors move together in normal operation and during faults;
+    null when a pair has fewer than two complete readings or no spread.
+    """
+    logs = sensor_logs(labelled)
+    pairs = [(a, b) for i, a in enumerate(SENSORS) for b in SENSORS[i + 1 :]]
+    wide = logs.groupBy("label").agg(
+        *[F.corr(f"log_{a}", f"log_{b}").alias(f"{a}__{b}") for a, b in pairs],
+        *[
+            F.count_if(F.col(f"log_{a}").isNotNull() & F.col(f"log_{b}").isNotNull()).alias(f"{a}__{b}__n")
+            for a, b in pairs
+        ],
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("sensor_a"),
+                F.lit(b).alias("sensor_b"),
+                F.col(f"{a}__{b}").alias("correlation"),
+                F.col(f"{a}__{b}__n").alias("n"),
+            )
+            for a, b in pairs
+        ]
+    )
+    return wide.select("label", F.inline(rows))

@@ -197,6 +197,10 @@ def rule_baseline_f1(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.rule_baseline_f1(_labelled(spark, base_dir))
 
 
+def sensor_log_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiles.sensor_log_correlations(_labelled(spark, base_dir))
+
+
 def daily_rule_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.daily_rule_agreement(_labelled(spark, base_dir))
 
