@@ -7,27 +7,36 @@ caller decides whether to show, write or collect it.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.functions.columns import SENSORS
+from faultline.functions.columns import SENSORS, valid_target
 from faultline.operators import daily as daily_ops
 from faultline.operators import features as feat
 from faultline.operators import profiles, sketches
 from faultline.operators.folds import class_weights as add_class_weights
 from faultline.operators.folds import stratified_folds as assign_stratified_folds
 from faultline.plans import matrices
+from faultline.session import stable_path
 from faultline.sources.readings import (
     TEMPLATE,
     TEST,
     TRAIN,
     all_train_rows,
+    ingest_labelled,
+    ingest_unlabelled,
     load_test,
     load_train,
     read_table,
 )
 
 
+log = logging.getLogger(__name__)
+
+
 def _pooled(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_ops.pool_readings(all_train_rows(spark, base_dir), load_test(spark, base_dir))
 
@@ -39,13 +48,33 @@ def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- ingestion -------------------------------------------------------------
 
 
+def _output_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return stable_path(spark, "outputs", job, tag)
+
+
 def labelled_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean labelled readings; invalid labels go to the quarantine output."""
-    return load_train(spark, base_dir).rows
+    """Clean labelled readings; rows with an invalid label are written to a quarantine table.
+
+    Logs the stored table's shape and how many rows were set aside.
+    """
+    raw = read_table(spark, base_dir, TRAIN)
+    ing = ingest_labelled(raw)
+    quarantine_path = f"{_output_dir(spark, 'labelled_ingest', base_dir)}/quarantine"
+    ing.quarantine.write.mode("overwrite").parquet(quarantine_path)
+    shape = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_if(valid_target("target")).alias("valid")).first()
+    log.info(
+        "train_readings: %d rows x %d columns; %d labelled, %d quarantined to %s",
+        shape["rows"], ing.n_columns, shape["valid"], shape["rows"] - shape["valid"], quarantine_path,
+    )
+    return ing.rows
 
 
 def unlabelled_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_test(spark, base_dir)
+    """Clean test readings (schema checked, NaN as null, dates as timestamps); logs the shape."""
+    raw = read_table(spark, base_dir, TEST)
+    log.info("test_readings: %d rows x %d columns", raw.count(), len(raw.columns))
+    return ingest_unlabelled(raw)
 
 
 def union_readings(spark: SparkSession, base_dir: str) -> DataFrame:
