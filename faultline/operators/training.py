@@ -33,6 +33,15 @@ from pyspark.sql import functions as F
 # Rows per partition of a cached training table.
 ROWS_PER_PARTITION = 500_000
 DEFAULT_PARALLELISM = 8
+# Above this many training rows each fit can use the whole cluster, and every
+# concurrent fit caches its own binned copy of the rows, so fits run two at a time.
+CONCURRENT_FIT_ROWS = 20_000_000
+
+
+def fit_parallelism(frame: DataFrame, jobs: int) -> int:
+    """How many fits to run at once for a cached training frame."""
+    limit = DEFAULT_PARALLELISM if frame.count() <= CONCURRENT_FIT_ROWS else 2
+    return max(1, min(limit, jobs))
 
 
 @dataclass(frozen=True)
@@ -177,7 +186,7 @@ def cross_validate(
     presets: Sequence[BoostedTrees],
     k: int,
     refit: bool = True,
-    parallelism: int = DEFAULT_PARALLELISM,
+    parallelism: int | None = None,
     rows_key: tuple | None = None,
 ) -> tuple[CrossValidated, list[GBTClassificationModel]]:
     """Fit every (fold, member) model and the full refits together; score held-out rows.
@@ -194,7 +203,7 @@ def cross_validate(
     jobs = [(p, frame.where(F.col("fold") != f), key(("without_fold", f))) for f in range(k) for p in presets]
     if refit:
         jobs += [(p, frame, key(("all",))) for p in presets]
-    models = fit_many(jobs, parallelism)
+    models = fit_many(jobs, parallelism or fit_parallelism(frame, len(jobs)))
     per_fold = [models[f * len(presets) : (f + 1) * len(presets)] for f in range(k)]
     refits = models[k * len(presets) :] if refit else []
     parts = [mean_probability(per_fold[f], frame.where(F.col("fold") == f)) for f in range(k)]
