@@ -74,7 +74,11 @@ class BoostedTrees:
             featureSubsetStrategy=strategy,
             maxBins=self.max_bins,
             seed=self.seed,
-            cacheNodeIds=True,
+            # Trees of depth 8-9 are cheap to walk per row; caching node ids
+            # would add a persisted RDD per level (about 1.5x slower per round).
+            cacheNodeIds=False,
+            # Checkpoint the running predictions every 10 rounds so that a lost
+            # executor replays at most 10 rounds of lineage.
             checkpointInterval=10,
             maxMemoryInMB=512,
         )
