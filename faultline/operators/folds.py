@@ -28,7 +28,8 @@ IDS_PER_BUCKET = 1_000_000
 
 
 def _bucket_count(df: DataFrame, id_col: str, ids_per_bucket: int) -> int:
-    # HyperLogLog++ is order-independent: the estimate depends only on the ID set.
+    # HyperLogLog++ is order- and duplicate-insensitive: the estimate depends only on
+    # the set of IDs, so it is read straight from the rows without a distinct first.
     approx = df.agg(F.approx_count_distinct(id_col)).first()[0] or 0
     need = max(1, math.ceil(approx / ids_per_bucket))
     return 1 << (need - 1).bit_length()
@@ -45,7 +46,8 @@ def assign_folds(
 ) -> DataFrame:
     """Adds a stratified fold 0..k-1 to every row; rows with equal ID share it."""
     ids = df.select(id_col, label_col).distinct()
-    folds = deal_folds(ids, k, seed, id_col, label_col, fold_col, ids_per_bucket)
+    buckets = _bucket_count(df, id_col, ids_per_bucket)
+    folds = deal_folds(ids, k, seed, id_col, label_col, fold_col, buckets=buckets)
     return df.join(folds, [id_col, label_col])
 
 
@@ -57,9 +59,11 @@ def deal_folds(
     label_col: str = "label",
     fold_col: str = "fold",
     ids_per_bucket: int = IDS_PER_BUCKET,
+    buckets: int | None = None,
 ) -> DataFrame:
     """(ID, label, fold) for distinct (ID, label) pairs, dealt round-robin per label."""
-    buckets = _bucket_count(ids, id_col, ids_per_bucket)
+    if buckets is None:
+        buckets = _bucket_count(ids, id_col, ids_per_bucket)
     h = F.xxhash64(F.lit(int(seed)).cast("bigint"), F.col(id_col))
     keyed = ids.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
     sizes = keyed.groupBy(label_col, "_b").agg(F.count(F.lit(1)).alias("_m"))
@@ -75,7 +79,8 @@ def deal_folds(
 
 def stratified_folds(labelled: DataFrame, k: int = 5, seed: int = 42, id_col: str = "ID", label_col: str = "label") -> DataFrame:
     """One row per distinct ID: (ID, label, fold)."""
-    return deal_folds(labelled.select(id_col, label_col).distinct(), k, seed, id_col, label_col)
+    buckets = _bucket_count(labelled, id_col, IDS_PER_BUCKET)
+    return deal_folds(labelled.select(id_col, label_col).distinct(), k, seed, id_col, label_col, buckets=buckets)
 
 
 def fold_split(with_fold: DataFrame, k: int, fold_col: str = "fold", label_col: str = "label") -> DataFrame:
