@@ -115,13 +115,20 @@ def sensor_summary(tables: dict[str, DataFrame], sensors=SENSORS) -> DataFrame:
 
 
 def repeated_readings(raw_train: DataFrame, id_col: str = "ID", target_col: str = "target") -> DataFrame:
-    """IDs stored more than once: copies, whether all copies agree, distinct labels."""
-    whole_row = F.struct(*[F.col(c) for c in raw_train.columns])
+    """IDs stored more than once: copies, whether all copies agree, distinct labels.
+
+    Two aggregations: rows are first grouped on every column (partial
+    aggregation collapses exact copies before the shuffle, nulls and NaNs
+    grouping as equal), then the distinct variants are grouped per ID.  An
+    ID copied into a large share of the table reaches the second step as a
+    single row.
+    """
+    variants = raw_train.groupBy(*raw_train.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        raw_train.groupBy(id_col)
+        variants.groupBy(id_col)
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(whole_row).alias("_variants"),
+            F.sum("_n").alias("copies"),
+            F.count(F.lit(1)).alias("_variants"),
             F.count_distinct(F.col(target_col)).alias("labels"),
         )
         .where("copies > 1")
