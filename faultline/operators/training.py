@@ -16,7 +16,9 @@ fit it once.
 
 from __future__ import annotations
 
+import hashlib
 import math
+import os
 import re
 import threading
 from collections.abc import Sequence
@@ -131,21 +133,78 @@ def _key(preset: BoostedTrees, data: DataFrame, rows_key: tuple | None) -> tuple
     return (preset, rows_key if rows_key is not None else data.semanticHash(), tuple(data.columns))
 
 
+# Source files whose code decides what a fitted model means; a change to any
+# of them gives saved models a new name, so stale fits are never loaded.
+_MODEL_CODE = ("features.py", "daily.py", "folds.py", "training.py")
+
+
+def _code_fingerprint() -> str:
+    here = os.path.dirname(os.path.abspath(__file__))
+    digest = hashlib.sha1()
+    for name in _MODEL_CODE:
+        with open(os.path.join(here, name), "rb") as fh:
+            digest.update(fh.read())
+    for name in ("matrices.py",):
+        with open(os.path.join(here, "..", "plans", name), "rb") as fh:
+            digest.update(fh.read())
+    return digest.hexdigest()[:16]
+
+
+def _saved_path(spark, preset: BoostedTrees, rows_key: tuple) -> str:
+    from faultline.session import stable_path
+
+    name = hashlib.sha1(repr((preset, rows_key, _code_fingerprint())).encode()).hexdigest()[:20]
+    return stable_path(spark, "models", name)
+
+
+def _hadoop_fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _load_saved(spark, path: str) -> GBTClassificationModel | None:
+    fs, marker = _hadoop_fs(spark, f"{path}/_COMMITTED")
+    if fs.exists(marker):
+        return GBTClassificationModel.load(f"{path}/model")
+    return None
+
+
+def _save(spark, model: GBTClassificationModel, path: str) -> None:
+    model.write().overwrite().save(f"{path}/model")
+    fs, marker = _hadoop_fs(spark, f"{path}/_COMMITTED")
+    fs.create(marker, True).close()
+
+
 def fit_many(
     jobs: Sequence[tuple[BoostedTrees, DataFrame] | tuple[BoostedTrees, DataFrame, tuple | None]],
     parallelism: int = DEFAULT_PARALLELISM,
 ) -> list[GBTClassificationModel]:
-    """Fit (preset, rows[, rows_key]) jobs concurrently; fits already made in this session are reused."""
+    """Fit (preset, rows[, rows_key]) jobs concurrently and reuse earlier fits.
+
+    Fits are kept for the session.  A job with a rows_key (a description of
+    its training rows: tables with their sizes and times, folds, seed) is
+    also saved under spark.checkpoint.dir, so a restarted run loads the fits
+    it already finished instead of training them again.
+    """
     keys = [_key(j[0], j[1], j[2] if len(j) > 2 else None) for j in jobs]
     todo = {}
     with _LOCK:
         for key, job in zip(keys, jobs):
             if key not in _MODELS and key not in todo:
-                todo[key] = job[:2]
+                todo[key] = (job[0], job[1], job[2] if len(job) > 2 else None)
 
     def fit(item):
-        key, (preset, data) = item
-        return key, preset.estimator().fit(data)
+        key, (preset, data, rows_key) = item
+        if rows_key is None:
+            return key, preset.estimator().fit(data)
+        spark = data.sparkSession
+        path = _saved_path(spark, preset, rows_key)
+        model = _load_saved(spark, path)
+        if model is None:
+            model = preset.estimator().fit(data)
+            _save(spark, model, path)
+        return key, model
 
     if todo:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo)))) as pool:

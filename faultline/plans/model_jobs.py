@@ -132,7 +132,7 @@ def time_based_validation(spark: SparkSession, base_dir: str, holdout_days: int
     split = labelled.withColumn("fold", (F.to_date("Date") > F.lit(cutoff)).cast("int"))
     frame = training_frame(single_matrix(split, extra=("fold",)), SINGLE_MODEL_FEATURES)
     train_rows, valid_rows = frame.where("fold = 0"), frame.where("fold = 1")
-    key = ("time_based", tuple(sorted(read_table(spark, base_dir, TRAIN).inputFiles())), cutoff.isoformat(), "train")
+    key = ("time_based", scoring.file_versions(read_table(spark, base_dir, TRAIN)), cutoff.isoformat(), "train")
     model = fit_many([(V1, train_rows, key)])[0]
     scored = probability(model, valid_rows, "score")
     threshold, f1 = metrics.tune_threshold(scored, 0.01)

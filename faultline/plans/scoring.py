@@ -87,10 +87,23 @@ class ScoringReport:
     extras: dict = field(default_factory=dict)
 
 
+def file_versions(df: DataFrame) -> tuple:
+    """(path, length, modification time) of every file a table reads."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        out.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(out)
+
+
 def rows_key(name: str, train_raw: DataFrame, test_raw: DataFrame | None, k: int, seed: int) -> tuple:
-    """What a training set is built from: the job, its input files, folds and seed."""
-    test_files = tuple(sorted(test_raw.inputFiles())) if test_raw is not None else ()
-    return (name, tuple(sorted(train_raw.inputFiles())), test_files, k, seed)
+    """What a training set is built from: the job, its input files (with size and time), folds and seed."""
+    test_files = file_versions(test_raw) if test_raw is not None else ()
+    return (name, file_versions(train_raw), test_files, k, seed)
 
 
 def single_training_set(train_raw: DataFrame, test_raw: DataFrame | None, k: int = 5, seed: int = 42) -> TrainingSet:
