@@ -94,3 +94,14 @@ def test_date_sequence_counts_present_dates(spark):
     assert [r["seq"] for r in rows] == [1, 2, 3, 4, 5]
     assert [r["gap_days"] for r in rows] == [None, 1, 3, 1, 14]
     assert [r["n_rows"] for r in rows] == [2, 2, 1, 3, 1]
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from tests.compare import assert_same_rows
+    from tests.conftest import sf_dir
+    from faultline.plans import jobs
+
+    readings = jobs.union_readings(spark, sf_dir("odd"))
+    one = d.daily_feature_table(readings.coalesce(1)).collect()
+    many = d.daily_feature_table(readings.repartition(13, "ID")).collect()
+    assert_same_rows(one, many, list(one[0].asDict()), rel=1e-9)
