@@ -50,9 +50,17 @@ def single_matrix_unlabelled(readings: DataFrame) -> DataFrame:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Write a small shared intermediate to the checkpoint folder and cut its lineage."""
+    """Write a small shared intermediate to the checkpoint folder and cut its lineage.
+
+    The rows are cached for the moment of the checkpoint, so the plan runs
+    once instead of once for the count and again for the checkpoint write.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def daily_table(all_train: DataFrame, test: DataFrame) -> DataFrame:
