@@ -43,9 +43,13 @@ def flag(condition: Column) -> Column:
 
 
 def epoch_ms_to_ts(c: str | Column) -> Column:
-    """Epoch milliseconds to a zone-less timestamp (UTC wall clock)."""
-    c = col_of(c)
-    return F.timestamp_millis(c).cast("timestamp_ntz")
+    """Epoch milliseconds to a zone-less timestamp (UTC wall clock).
+
+    Adds the milliseconds to the zone-less epoch, so the result does not
+    depend on the session time zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MILLISECOND", col_of(c).cast("bigint"), epoch)
 
 
 def as_timestamp_ntz(c: str | Column, dtype: str) -> Column:

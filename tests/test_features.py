@@ -74,3 +74,14 @@ def test_preset_column_lists(spark):
     assert len(feat.BASIC_ROW_FEATURES) == 20 and set(feat.BASIC_ROW_FEATURES) <= set(basic.columns)
     assert len(feat.EXTENDED_ROW_FEATURES) == 22 and set(feat.EXTENDED_ROW_FEATURES) <= set(extended.columns)
     assert len(feat.SINGLE_MODEL_FEATURES) == 25
+
+
+def test_epoch_dates_ignore_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = feat.row_features(readings(spark, [(1, 1608076800000 + 3_600_000, 1.0, 1.0, 1.0, 1.0, 1.0)]), feat.BASIC).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row["Date"] == dt.datetime(2020, 12, 16, 1, 0)
+    assert (row["year"], row["month"], row["dayofyear"], row["dayofweek"]) == (2020, 12, 351, 2)
