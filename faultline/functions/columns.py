@@ -57,8 +57,12 @@ def as_timestamp_ntz(c: str | Column, dtype: str) -> Column:
     c = col_of(c)
     if dtype in ("bigint", "int", "smallint", "tinyint"):
         return epoch_ms_to_ts(c.cast("bigint"))
-    if dtype.startswith("timestamp"):
-        return c.cast("timestamp_ntz")
+    if dtype == "timestamp_ntz":
+        return c
+    if dtype == "timestamp":
+        # An instant: take its UTC wall clock, whatever the session time zone.
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch)
     raise TypeError(f"Date column must hold epoch milliseconds or a timestamp, not {dtype}")
 
 
