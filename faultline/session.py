@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,12 +51,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder name under the checkpoint folder for one run of a job."""
-    base = checkpoint_dir(spark)
-    return "/".join([base, *parts, uuid.uuid4().hex])
-
-
 def stable_path(spark: SparkSession, *parts: str) -> str:
     """A fixed folder name under the checkpoint folder (restartable jobs)."""
     return "/".join([checkpoint_dir(spark), *parts])
