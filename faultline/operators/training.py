@@ -124,6 +124,7 @@ def training_frame(
 
 
 _MODELS: dict[tuple, GBTClassificationModel] = {}
+_SCORES: dict[tuple, DataFrame] = {}
 _LOCK = threading.Lock()
 
 
@@ -269,11 +270,22 @@ def cross_validate(
     models = fit_many(jobs, parallelism or fit_parallelism(frame, len(jobs)))
     per_fold = [models[f * len(presets) : (f + 1) * len(presets)] for f in range(k)]
     refits = models[k * len(presets) :] if refit else []
-    parts = [mean_probability(per_fold[f], frame.where(F.col("fold") == f)) for f in range(k)]
-    scores = parts[0]
-    for p in parts[1:]:
-        scores = scores.unionByName(p)
-    return CrossValidated(scores=scores.drop("features", "weight"), fold_models=per_fold, k=k), refits
+    scores_key = None if rows_key is None else (tuple(presets), rows_key, k)
+    with _LOCK:
+        scores = _SCORES.get(scores_key) if scores_key is not None else None
+    if scores is None:
+        parts = [mean_probability(per_fold[f], frame.where(F.col("fold") == f)) for f in range(k)]
+        scores = parts[0]
+        for p in parts[1:]:
+            scores = scores.unionByName(p)
+        scores = scores.drop("features", "weight")
+        if scores_key is not None:
+            # Scoring held-out rows with hundreds of trees per model is costly;
+            # jobs over the same rows share one cached copy.
+            scores = scores.persist(StorageLevel.MEMORY_AND_DISK)
+            with _LOCK:
+                _SCORES[scores_key] = scores
+    return CrossValidated(scores=scores, fold_models=per_fold, k=k), refits
 
 
 def logloss_curve(model: GBTClassificationModel, holdout: DataFrame) -> list[float]:
