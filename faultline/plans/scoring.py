@@ -106,17 +106,40 @@ def rows_key(name: str, train_raw: DataFrame, test_raw: DataFrame | None, k: int
     return (name, file_versions(train_raw), test_files, k, seed)
 
 
+# Cached training sets of this session, by what they are built from.
+_SETS: dict[tuple, TrainingSet] = {}
+
+
+def _remembered(key: tuple, build) -> TrainingSet:
+    if key not in _SETS:
+        _SETS[key] = build()
+    return _SETS[key]
+
+
 def single_training_set(train_raw: DataFrame, test_raw: DataFrame | None, k: int = 5, seed: int = 42) -> TrainingSet:
+    """Cached 25-feature training rows with folds and, if given, the cached rows to score."""
+    key = rows_key("single", train_raw, None, k, seed)
+    scored = file_versions(test_raw) if test_raw is not None else ()
+    return _remembered(("single-set", key, scored), lambda: _build_single(train_raw, test_raw, k, seed, key))
+
+
+def _build_single(train_raw: DataFrame, test_raw: DataFrame | None, k: int, seed: int, key: tuple) -> TrainingSet:
     ing = ingest_labelled(train_raw)
     matrix = assign_folds(single_matrix(ing.rows), k=k, seed=seed)
     train = training_frame(matrix, SINGLE_MODEL_FEATURES, keep=("ID",))
     test = None
     if test_raw is not None:
         test = training_frame(single_matrix_unlabelled(ingest_unlabelled(test_raw)), SINGLE_MODEL_FEATURES, keep=("ID",))
-    return TrainingSet(train, test, list(SINGLE_MODEL_FEATURES), ing, rows_key("single", train_raw, None, k, seed))
+    return TrainingSet(train, test, list(SINGLE_MODEL_FEATURES), ing, key)
 
 
 def ensemble_training_set(train_raw: DataFrame, test_raw: DataFrame, k: int = 3, seed: int = 42) -> TrainingSet:
+    """Cached 57-feature training rows with folds and the cached test rows to score."""
+    key = rows_key("ensemble", train_raw, test_raw, k, seed)
+    return _remembered(("ensemble-set", key), lambda: _build_ensemble(train_raw, test_raw, k, seed, key))
+
+
+def _build_ensemble(train_raw: DataFrame, test_raw: DataFrame, k: int, seed: int, key: tuple) -> TrainingSet:
     ing = ingest_labelled(train_raw)
     test = ingest_unlabelled(test_raw)
     matrix = ensemble_matrix(ing.rows, test, clean_readings(train_raw, labelled=True))
@@ -125,7 +148,7 @@ def ensemble_training_set(train_raw: DataFrame, test_raw: DataFrame, k: int = 3,
     test_rows = matrix.where(F.col("split") == "test").drop("split", "label")
     test_frame = training_frame(test_rows, ENSEMBLE_FEATURES, keep=("ID",))
     # The daily features pool the test rows, so the test files are part of the key.
-    return TrainingSet(train, test_frame, list(ENSEMBLE_FEATURES), ing, rows_key("ensemble", train_raw, test_raw, k, seed))
+    return TrainingSet(train, test_frame, list(ENSEMBLE_FEATURES), ing, key)
 
 
 def training_set(plan: ScoringPlan, train_raw: DataFrame, test_raw: DataFrame) -> TrainingSet:
