@@ -7,11 +7,12 @@ members of a blend) are submitted concurrently from driver threads, so the
 cluster works on all of them at once instead of idling between the small
 per-level jobs of one fit.
 
-Fitted models are kept for the life of the session, keyed by the preset
-and the canonical plan of the training rows (the same key Spark's own
-DataFrame cache uses), so the jobs that share a fit (fold scores, the
-validation curve, fold-averaged scores, refit scoring, the stream scorer)
-fit it once.
+Fitted models are kept for the life of the session and, when the caller
+describes the training rows (tables with sizes and times, folds, seed), also
+saved under spark.checkpoint.dir, named together with the preset and a hash
+of the feature code.  Jobs that share a fit (fold scores, the validation
+curve, fold-averaged scores, refit scoring, the stream scorer) fit it once,
+and a restarted run loads the fits it already finished.
 """
 
 from __future__ import annotations
