@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions.columns import epoch_ms_to_ts
 from faultline.operators import isolation, metrics
 from faultline.operators.training import V1, fit_many, logloss_curve, mean_probability, probability, training_frame
 from faultline.operators.features import SINGLE_MODEL_FEATURES
@@ -151,20 +152,10 @@ def same_date_flip(spark: SparkSession, base_dir: str, margin: float = 0.5) -> D
     """
     data, cv, refits = _single(spark, base_dir)
     threshold, _ = metrics.tune_threshold(cv.scores, 0.01)
-    test_rows = read_table(spark, base_dir, TEST).select("ID", F.timestamp_millis("Date").cast("timestamp_ntz").alias("Date"))
+    test_rows = read_table(spark, base_dir, TEST).select("ID", epoch_ms_to_ts("Date").alias("Date"))
     probs = probability(refits[0], data.test).select("ID", "probability").join(test_rows, "ID")
-    pred = probs.withColumn("pred", metrics.predict_at("probability", threshold))
-    per_date = pred.where(F.col("Date").isNotNull()).groupBy("Date").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("pred").alias("_pos")
-    )
-    joined = pred.join(per_date, "Date", "left")
-    borderline = (F.col("pred") == 0) & (F.col("probability") >= F.lit(threshold * (1.0 - margin)))
-    others_positive = (F.col("_n") >= 2) & (F.col("_pos") == F.col("_n") - 1)
-    flipped = F.coalesce(borderline & others_positive, F.lit(False))
-    return joined.select(
-        "ID", "Date", "probability", "pred",
-        flipped.alias("flipped"),
-        F.when(flipped, F.lit("1")).otherwise(F.col("pred").cast("string")).alias("target"),
+    return metrics.flip_same_date(probs, threshold, margin).select(
+        "ID", "Date", "probability", "pred", "flipped", "target"
     )
 
 

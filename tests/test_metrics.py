@@ -80,3 +80,20 @@ def test_blend_weights(spark):
     assert metrics.blend_scores(df, ["a", "b"]).first()["blend"] == pytest.approx(0.4)
     with pytest.raises(ValueError):
         metrics.blend_scores(df, ["a", "b"], [0.7, 0.7])
+
+
+def test_same_date_flip(spark):
+    import datetime as dt
+
+    d1, d2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = [
+        (1, d1, 0.9), (2, d1, 0.8), (3, d1, 0.45),  # others positive: 3 is borderline and flips
+        (4, d2, 0.9), (5, d2, 0.1), (6, d2, 0.45),  # 5 is negative, so 6 keeps 0
+        (7, None, 0.45),                            # no date: never flipped
+        (8, dt.datetime(2024, 1, 3), 0.45),         # alone on its date: never flipped
+    ]
+    df = spark.createDataFrame(rows, "ID bigint, Date timestamp_ntz, probability double")
+    out = {r["ID"]: r for r in metrics.flip_same_date(df, 0.5, 0.5).collect()}
+    assert out[3]["flipped"] and out[3]["target"] == "1"
+    assert [out[i]["target"] for i in (1, 2, 4, 5, 6, 7, 8)] == ["1", "1", "1", "0", "0", "0", "0"]
+    assert sum(r["flipped"] for r in out.values()) == 1
