@@ -105,3 +105,14 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = d.daily_feature_table(readings.coalesce(1)).collect()
     many = d.daily_feature_table(readings.repartition(13, "ID")).collect()
     assert_same_rows(one, many, list(one[0].asDict()), rel=1e-9)
+
+
+def test_series_key_keeps_series_apart(spark):
+    base = pooled(spark)
+    two = base.withColumn("plant", F.lit("a")).unionByName(base.withColumn("plant", F.lit("b")).withColumn("log_X3", F.col("log_X3") + 1))
+    table = {(r["plant"], r["Date"].date()): r for r in d.daily_feature_table(two, series=["plant"]).collect()}
+    single = {r["Date"].date(): r for r in d.daily_feature_table(base).collect()}
+    for day, row in single.items():
+        assert table[("a", day)]["r3_X3_max"] == row["r3_X3_max"]
+        if row["r3_X3_max"] is not None:
+            assert table[("b", day)]["r3_X3_max"] == pytest.approx(row["r3_X3_max"] + 1)
