@@ -21,7 +21,8 @@ from faultline.operators.features import SINGLE_MODEL_FEATURES
 from faultline.plans import scoring
 from faultline.plans.matrices import single_matrix
 from faultline.session import stable_path
-from faultline.sources.readings import TEST, TRAIN, load_train, read_table
+from faultline.operators.daily import pool_readings
+from faultline.sources.readings import TEST, TRAIN, all_train_rows, load_test, load_train, read_table
 
 
 def _raw(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -159,12 +160,30 @@ def same_date_flip(spark: SparkSession, base_dir: str, margin: float = 0.5) -> D
     )
 
 
-def isolation_score_feature(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Isolation-forest score over the five sensor logs for every train and test reading."""
-    from faultline.operators.daily import pool_readings
-    from faultline.sources.readings import all_train_rows, load_test
-
+def _isolation_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     pooled = pool_readings(all_train_rows(spark, base_dir), load_test(spark, base_dir))
     logs = [f"log_X{i}" for i in range(1, 6)]
     forest = isolation.fit(pooled, logs)
-    return isolation.score(pooled.select("source", "ID", *logs), forest).select("source", "ID", "iso_score")
+    return isolation.score(pooled.select("source", "ID", "Date", *logs), forest)
+
+
+def isolation_score_feature(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Isolation-forest score over the five sensor logs for every train and test reading."""
+    return _isolation_scores(spark, base_dir).select("source", "ID", "iso_score")
+
+
+def daily_isolation_rate(spark: SparkSession, base_dir: str, cutoff: float = 0.6) -> DataFrame:
+    """Per date: readings, share with an isolation score above `cutoff`, and the labelled anomaly rate.
+
+    Puts the unsupervised score beside the labels: dates where many readings
+    are easy to isolate should be the dates where faults cluster.
+    """
+    scores = _isolation_scores(spark, base_dir).where(F.col("Date").isNotNull())
+    labels = all_train_rows(spark, base_dir).select("ID", "label").where(F.col("label").isNotNull())
+    joined = scores.join(labels.dropDuplicates(["ID"]), "ID", "left")
+    return joined.groupBy("Date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("iso_score") > F.lit(cutoff)).cast("double")).alias("isolated_share"),
+        F.count("label").alias("labelled"),
+        F.avg(F.col("label").cast("double")).alias("anomaly_rate"),
+    )

@@ -91,3 +91,15 @@ def test_isolation_scores_rank_extremes_higher(spark):
     normal = scored.where("ID < 1000").agg(F.max("iso_score")).first()[0]
     extreme = scored.where("ID >= 1000").agg(F.min("iso_score")).first()[0]
     assert extreme > normal
+
+
+def test_daily_isolation_rate_bounds(spark):
+    from faultline.plans import model_jobs
+
+    base = sf_dir("sf0.001")
+    rows = model_jobs.daily_isolation_rate(spark, base).collect()
+    dates = spark.read.parquet(f"{base}/train_readings.parquet").select("Date").unionByName(
+        spark.read.parquet(f"{base}/test_readings.parquet").select("Date")
+    ).where("Date IS NOT NULL").distinct().count()
+    assert len(rows) == dates
+    assert all(0.0 <= r["isolated_share"] <= 1.0 and r["labelled"] <= r["n"] for r in rows)
