@@ -89,6 +89,16 @@ def refit_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def oof_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """F1, TP, FP and FN of the single-model out-of-fold scores at every point of both grids.
+
+    The trade-off behind the tuned threshold: how fast precision is lost as
+    the threshold falls, from the same fits as the scoring job.
+    """
+    _, cv, _ = _single(spark, base_dir)
+    return metrics.threshold_sweep(cv.scores)
+
+
 def validation_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out log loss after every boosting round of each fold model."""
     data, cv, _ = _single(spark, base_dir)

@@ -103,3 +103,16 @@ def test_daily_isolation_rate_bounds(spark):
     ).where("Date IS NOT NULL").distinct().count()
     assert len(rows) == dates
     assert all(0.0 <= r["isolated_share"] <= 1.0 and r["labelled"] <= r["n"] for r in rows)
+
+
+def test_oof_threshold_sweep_matches_the_tuned_threshold(spark, monkeypatch):
+    from faultline.operators import metrics
+    from faultline.plans import model_jobs
+
+    monkeypatch.setattr(scoring, "SINGLE", ScoringPlan("single", (SMALL,), 3, 0.01, 10, "last_fold"))
+    base = sf_dir("sf0.001")
+    sweep = model_jobs.oof_threshold_sweep(spark, base)
+    assert sweep.count() == 89 + 178
+    best = metrics.best_threshold(sweep).where("step = 0.01").first()
+    _, cv, _ = model_jobs._single(spark, base)
+    assert (best["threshold"], best["f1"]) == metrics.tune_threshold(cv.scores, 0.01)
