@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from faultline.llm.words import power_tables
 
-PIECE_CHARS = 2_000_000
+PIECE_CHARS = 500_000
 CACHED_CUTS = 500_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE, _UNSURE = range(5)

@@ -3,7 +3,7 @@
 Separators are ASCII bytes, so UTF-8 texts are cut at byte level.  A-Z count
 as a-z.  A word's hash is a polynomial of its bytes; one running sum over the
 batch gives the hashes of all its words.  Texts are handled in pieces of a
-few megabytes, which bounds memory by that size or by the longest text.
+megabyte, which bounds memory by that size or by the longest text.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _RANDOM = np.random.default_rng(20).integers(0, 2**63, size=(2, 256), dtype=np.uint64) | np.uint64(1)
@@ -45,6 +45,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def power_tables(size: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, up to `size`."""
     if len(_powers[0]) < size:
+        size = 1 << size.bit_length()  # so that slightly longer pieces do not rebuild them
         for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
             factors = np.full(size, base, np.uint64)
             factors[0] = 1
