@@ -95,7 +95,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, most_documents: int = 4000) -> Model:
     """Fit on labelled documents (doc_id, toxic 0/1): of each label at most `most_documents`, chosen by a hash of the id.
 
-    The fit runs in one task, whose size this bound limits.
+    The fit runs in one task, whose size this bound limits.  Without any
+    labelled document everything scores near 0.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     ranked = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents) for t in (0, 1)]
@@ -117,6 +118,8 @@ def train(docs: DataFrame, labels: DataFrame, most_documents: int = 4000) -> Mod
         .mapInArrow(run, "feature long, weight double")
         .collect()
     )  # one row per feature, 4001 at most
+    if not rows:
+        return Model(np.zeros(0, np.uint64), np.zeros(0), -30.0)
     features = np.array([r["feature"] for r in rows[:-1]], np.int64).view(np.uint64)
     return Model(features, np.array([r["weight"] for r in rows[:-1]]), rows[-1]["weight"])
 
