@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from faultline.llm.ranks import number_rows
 from faultline.llm.scratch import Scratch
-from faultline.llm.tokens import TextEncoder
+from faultline.llm.tokens import text_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -46,7 +46,7 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, keep_
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = text_encoder(shared.value)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):

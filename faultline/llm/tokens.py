@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from faultline.llm.words import power_tables
 
 PIECE_CHARS = 500_000
-CACHED_CUTS = 500_000
+CACHED_CUTS = 300_000
 
 _OTHER, _LETTER, _NUMBER, _SPACE, _UNSURE = range(5)
 _WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -78,6 +78,12 @@ def _cut_starts(points: np.ndarray, kinds: np.ndarray, begins: np.ndarray) -> np
     return starts
 
 
+@cache
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """One encoder for all tasks of a process."""
+    return TextEncoder(vocabulary)
+
+
 class TextEncoder:
     """Encodes texts like `tokenizer.encode(text, add_special_tokens=False)`."""
 

@@ -52,10 +52,9 @@ def _known(features: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
 def fit(texts: pa.Array, toxic: np.ndarray, most_features: int = 4000, steps: int = 400) -> Model:
     """Learn from labelled texts.  Without both labels the model only knows the overall share."""
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    pieces, by_text = [], [np.zeros(0, np.uint64)]
+    by_text = [np.zeros(0, np.uint64)]
     for first, data, offsets in text_bytes(texts):
         hashes, sentence, _, text = _sentences(data, offsets)
-        pieces.append((hashes, sentence, text + first))
         bounds = np.searchsorted(text[sentence], np.arange(len(offsets)))
         by_text += [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
     features, code = np.unique(np.concatenate(by_text), return_inverse=True)
@@ -67,11 +66,12 @@ def fit(texts: pa.Array, toxic: np.ndarray, most_features: int = 4000, steps: in
     features = features[np.sort(chosen[np.argsort(-surplus[chosen], kind="stable")][:most_features])]
 
     texts_of, word_sentence, word_feature, count = [], [], [], 0
-    for hashes, sentence, text in pieces:
+    for first, data, offsets in text_bytes(texts):
+        hashes, sentence, _, text = _sentences(data, offsets)
         word, number = _known(features, hashes)
         word_sentence.append(sentence[word] + count)
         word_feature.append(number)
-        texts_of.append(text)
+        texts_of.append(text + first)
         count += len(text)
     text, at, number = (np.concatenate([*parts, np.zeros(0, np.int64)]).astype(np.int64) for parts in (texts_of, word_sentence, word_feature))
     weights, bias = np.zeros(len(features) + 1), -5.0
@@ -92,7 +92,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.clip(1 / (1 + np.exp(-np.clip(x, -30, 30))), 1e-12, 1 - 1e-9)
 
 
-def train(docs: DataFrame, labels: DataFrame, most_documents: int = 4000) -> Model:
+def train(docs: DataFrame, labels: DataFrame, most_documents: int = 3000) -> Model:
     """Fit on labelled documents (doc_id, toxic 0/1): of each label at most `most_documents`, chosen by a hash of the id.
 
     The fit runs in one task, whose size this bound limits.  Without any
