@@ -25,8 +25,6 @@ from faultline.functions.columns import clipped_log
 
 TRAILING_WINDOWS = (3, 7, 14)
 SPIKE_EPSILON = 1e-6
-# Largest daily table (rows) that attach_daily broadcasts.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def pool_readings(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -146,20 +144,15 @@ def daily_feature_table(pooled: DataFrame, grain: str = "exact", series: Sequenc
     return trailing_features(daily, key=key, series=series).select(*series, key, *DAILY_FEATURE_TABLE_COLUMNS)
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast `small` only when a count proves it fits; otherwise leave it to the planner."""
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
-def attach_daily(df: DataFrame, daily: DataFrame, key: str = "Date", max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def attach_daily(df: DataFrame, daily: DataFrame, key: str = "Date") -> DataFrame:
     """Left-join each reading to its date's row and add the deviation columns.
 
     X*_dev_from_daily_mean = log - daily mean; X*_dev_from_daily_max =
     daily max - log (the opposite sign).  Rows without a daily match (null
-    dates) keep nulls; the row count never changes.  Persist `daily` first:
-    its size is checked with a count before it is broadcast.
+    dates) keep nulls; the row count never changes.  Write `daily`
+    first, so that the planner knows its size when it picks the join.
     """
-    joined = df.join(bounded_broadcast(daily, max_broadcast_rows), on=key, how="left")
+    joined = df.join(daily, on=key, how="left")
     return joined.withColumns(
         {
             "X3_dev_from_daily_mean": F.col("log_X3") - F.col("d_X3_mean"),

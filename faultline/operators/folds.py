@@ -68,11 +68,10 @@ def deal_folds(
     keyed = ids.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
     sizes = keyed.groupBy(label_col, "_b").agg(F.count(F.lit(1)).alias("_m"))
     before = Window.partitionBy(label_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    # At most 2 * buckets rows, a size fixed by construction.
     offsets = sizes.select(label_col, "_b", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_off"))
     rank = F.row_number().over(Window.partitionBy(label_col, "_b").orderBy("_h", id_col))
     return (
-        keyed.join(F.broadcast(offsets), [label_col, "_b"])
+        keyed.join(offsets, [label_col, "_b"])
         .select(id_col, label_col, F.pmod(F.col("_off") + rank - 1, F.lit(k)).cast("int").alias(fold_col))
     )
 

@@ -65,13 +65,12 @@ def _grow(x: np.ndarray, rng: np.random.Generator, limit: int) -> np.ndarray:
 def fit(df: DataFrame, features: Sequence[str], trees: int = TREES, subsample: int = SUBSAMPLE, seed: int = 42) -> IsolationForest:
     """Fit on `trees` random subsamples of `subsample` rows each (nulls as 0)."""
     want = trees * subsample
-    n = df.count()
-    fraction = min(1.0, 2.0 * want / max(n, 1))
     # The subsample is the algorithm's own input, bounded by trees x subsample rows.
+    # A hash of the whole row picks it, so every row has the same chance however the table is stored.
     sample = (
-        df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
-        .sample(False, fraction, seed)
+        df.orderBy(F.xxhash64(F.lit(seed), *df.columns))
         .limit(want)
+        .select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features])
         .toPandas()
         .to_numpy()
     )

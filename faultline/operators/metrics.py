@@ -221,18 +221,18 @@ def flip_same_date(scored: DataFrame, threshold: float, margin: float = 0.5, dat
     """Predictions with borderline negatives flipped on dates whose other readings are all positive.
 
     A reading is borderline when its score lies in [threshold x (1 - margin),
-    threshold).  It becomes 1 when its date has at least two readings and
-    every other one is predicted 1.  Per-date counts are a grouped aggregate
+    threshold).  It becomes 1 when every reading of its date that is not
+    borderline is predicted 1, and there is at least one such reading.  Per-date counts are a grouped aggregate
     joined back, so a hot date is counted with partial aggregation rather
     than gathered in one window partition.  Adds pred, flipped and target.
     """
     pred = scored.withColumn("pred", predict_at(score_col, threshold))
+    borderline = (F.col("pred") == 0) & (F.col(score_col) >= F.lit(threshold * (1.0 - margin)))
     per_date = pred.where(F.col(date_col).isNotNull()).groupBy(date_col).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("pred").alias("_pos")
+        F.count_if(~F.coalesce(borderline, F.lit(False))).alias("_n"), F.sum("pred").alias("_pos")
     )
     joined = pred.join(per_date, date_col, "left")
-    borderline = (F.col("pred") == 0) & (F.col(score_col) >= F.lit(threshold * (1.0 - margin)))
-    others_positive = (F.col("_n") >= 2) & (F.col("_pos") == F.col("_n") - 1)
+    others_positive = (F.col("_n") >= 1) & (F.col("_pos") == F.col("_n"))
     flipped = F.coalesce(borderline & others_positive, F.lit(False))
     return joined.withColumn("flipped", flipped).withColumn(
         "target", F.when(flipped, F.lit("1")).otherwise(F.col("pred").cast("string"))

@@ -281,8 +281,13 @@ def sensor_log_correlations(labelled: DataFrame) -> DataFrame:
     """
     logs = sensor_logs(labelled)
     pairs = [(a, b) for i, a in enumerate(SENSORS) for b in SENSORS[i + 1 :]]
+
+    def correlation(a: str, b: str) -> Column:
+        x, y = (F.when(F.col(other).isNotNull(), F.col(own)) for own, other in ((a, b), (b, a)))
+        return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
     wide = logs.groupBy("label").agg(
-        *[F.corr(f"log_{a}", f"log_{b}").alias(f"{a}__{b}") for a, b in pairs],
+        *[correlation(f"log_{a}", f"log_{b}").alias(f"{a}__{b}") for a, b in pairs],
         *[
             F.count_if(F.col(f"log_{a}").isNotNull() & F.col(f"log_{b}").isNotNull()).alias(f"{a}__{b}__n")
             for a, b in pairs

@@ -35,16 +35,8 @@ from pyspark.sql import functions as F
 
 # Rows per partition of a cached training table.
 ROWS_PER_PARTITION = 500_000
-DEFAULT_PARALLELISM = 8
-# Above this many training rows each fit can use the whole cluster, and every
-# concurrent fit caches its own binned copy of the rows, so fits run two at a time.
-CONCURRENT_FIT_ROWS = 20_000_000
-
-
-def fit_parallelism(frame: DataFrame, jobs: int) -> int:
-    """How many fits to run at once for a cached training frame."""
-    limit = DEFAULT_PARALLELISM if frame.count() <= CONCURRENT_FIT_ROWS else 2
-    return max(1, min(limit, jobs))
+# Fits that run at once, whatever the table's size; each caches its own binned copy of the rows.
+CONCURRENT_FITS = 8
 
 
 @dataclass(frozen=True)
@@ -180,7 +172,7 @@ def _save(spark, model: GBTClassificationModel, path: str) -> None:
 
 def fit_many(
     jobs: Sequence[tuple[BoostedTrees, DataFrame] | tuple[BoostedTrees, DataFrame, tuple | None]],
-    parallelism: int = DEFAULT_PARALLELISM,
+    parallelism: int = CONCURRENT_FITS,
 ) -> list[GBTClassificationModel]:
     """Fit (preset, rows[, rows_key]) jobs concurrently and reuse earlier fits.
 
@@ -268,7 +260,7 @@ def cross_validate(
     jobs = [(p, frame.where(F.col("fold") != f), key(("without_fold", f))) for f in range(k) for p in presets]
     if refit:
         jobs += [(p, frame, key(("all",))) for p in presets]
-    models = fit_many(jobs, parallelism or fit_parallelism(frame, len(jobs)))
+    models = fit_many(jobs, parallelism or max(1, min(CONCURRENT_FITS, len(jobs))))
     per_fold = [models[f * len(presets) : (f + 1) * len(presets)] for f in range(k)]
     refits = models[k * len(presets) :] if refit else []
     scores_key = None if rows_key is None else (tuple(presets), rows_key, k)

@@ -13,6 +13,7 @@ nulls); integer columns stay integers.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -50,21 +51,18 @@ def single_matrix_unlabelled(readings: DataFrame) -> DataFrame:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Write a small shared intermediate to the checkpoint folder and cut its lineage.
+    """Write a shared intermediate to the checkpoint folder and read it back.
 
-    The rows are cached for the moment of the checkpoint, so the plan runs
-    once instead of once for the count and again for the checkpoint write.
+    That cuts its lineage, and the planner then knows its size when it picks
+    a join.
     """
-    checkpoint_dir(df.sparkSession)
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def daily_table(all_train: DataFrame, test: DataFrame) -> DataFrame:
-    """The pooled daily feature table, checkpointed once for every consumer."""
+    """The pooled daily feature table, written once for every consumer."""
     return materialise(daily_feature_table(pool_readings(all_train, test)))
 
 

@@ -34,14 +34,17 @@ def stream_location(spark: SparkSession, name: str, source_dir: str, variant: st
 
 
 def table_stream(spark: SparkSession, base_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """One Parquet table of a folder read as a stream (schema taken from the stored files)."""
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{table}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(base_dir)
-    )
+    """One Parquet table of a folder read as a stream (schema taken from the stored files).
+
+    The table is a single file or a folder of part files; part files that
+    arrive later are read by the next run.
+    """
+    location = f"{base_dir.rstrip('/')}/{table}.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(location).schema).option("maxFilesPerTrigger", files_per_trigger)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream.parquet(location)
+    return stream.option("pathGlobFilter", f"{table}.parquet").parquet(base_dir)
 
 
 def append_to(stream: DataFrame, path: str, name: str) -> None:

@@ -91,9 +91,10 @@ def test_same_date_flip(spark):
         (4, d2, 0.9), (5, d2, 0.1), (6, d2, 0.45),  # 5 is negative, so 6 keeps 0
         (7, None, 0.45),                            # no date: never flipped
         (8, dt.datetime(2024, 1, 3), 0.45),         # alone on its date: never flipped
+        (9, dt.datetime(2024, 1, 4), 0.9), (10, dt.datetime(2024, 1, 4), 0.4), (11, dt.datetime(2024, 1, 4), 0.3),  # both borderline: both flip
     ]
     df = spark.createDataFrame(rows, "ID bigint, Date timestamp_ntz, probability double")
     out = {r["ID"]: r for r in metrics.flip_same_date(df, 0.5, 0.5).collect()}
     assert out[3]["flipped"] and out[3]["target"] == "1"
     assert [out[i]["target"] for i in (1, 2, 4, 5, 6, 7, 8)] == ["1", "1", "1", "0", "0", "0", "0"]
-    assert sum(r["flipped"] for r in out.values()) == 1
+    assert {k for k, r in out.items() if r["flipped"]} == {3, 10, 11}
