@@ -1,232 +1,120 @@
-"""Class-weighted boosted trees on Spark MLlib: presets, folds, scoring.
-
-Training is distributed by MLlib: every tree level is one pass of
-histogram aggregation over the cached training rows.  Fits that do not
-depend on each other (the fold models and the refit of a preset, the
-members of a blend) are submitted concurrently from driver threads, so the
-cluster works on all of them at once instead of idling between the small
-per-level jobs of one fit.
-
-Fitted models are kept for the life of the session and, when the caller
-describes the training rows (tables with sizes and times, folds, seed), also
-saved under spark.checkpoint.dir, named together with the preset and a hash
-of the feature code.  Jobs that share a fit (fold scores, the validation
-curve, fold-averaged scores, refit scoring, the stream scorer) fit it once,
-and a restarted run loads the fits it already finished.
+"""Class-weighted boosted trees on Spark: presets, folds, scoring.
+
+Every model of a job (the fold models, the refits, the members of a blend)
+is fitted in a Spark task of its own, all side by side, from labelled rows
+that Spark collapses, bounds and sends there.  Scoring and held-out losses
+run where the rows are.
+
+A fit sees about MAX_FIT_ROWS different labelled rows at most, chosen by a
+seeded hash of their content; copies travel as a count.  Below that bound it
+sees all of them.  Fits are shared by the jobs of a Spark application.
 """
 
 from __future__ import annotations
 
-import hashlib
-import math
-import os
-import re
-import threading
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows per partition of a cached training table.
-ROWS_PER_PARTITION = 500_000
-# Fits that run at once, whatever the table's size; each caches its own binned copy of the rows.
-CONCURRENT_FITS = 8
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """Settings of one boosted-tree learner."""
-
-    name: str
-    rounds: int
-    learning_rate: float
-    max_depth: int
-    min_rows_per_leaf: int
-    subsample: float = 1.0
-    feature_fraction: float = 0.8
-    positive_weight: float = 115.0
-    seed: int = 42
-    max_bins: int = 255
-
-    def estimator(self, features_col: str = "features", label_col: str = "label", weight_col: str = "weight") -> GBTClassifier:
-        strategy = "all" if self.feature_fraction >= 1.0 else str(self.feature_fraction)
-        return GBTClassifier(
-            featuresCol=features_col,
-            labelCol=label_col,
-            weightCol=weight_col,
-            lossType="logistic",
-            maxIter=self.rounds,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_rows_per_leaf,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy=strategy,
-            maxBins=self.max_bins,
-            seed=self.seed,
-            # Trees of depth 8-9 are cheap to walk per row; caching node ids
-            # would add a persisted RDD per level (about 1.5x slower per round).
-            cacheNodeIds=False,
-            # Checkpoint the running predictions every 10 rounds so that a lost
-            # executor replays at most 10 rounds of lineage.
-            checkpointInterval=10,
-            maxMemoryInMB=512,
-        )
+from faultline.operators.boosting import BoostedTrees, FittedTrees, fit, sigmoid
+from faultline.session import materialise, remember
 
+# Different labelled rows one fit may see: about half a gigabyte at 57 features.
+MAX_FIT_ROWS = 1_000_000
 
 # Single-model preset: 600 rounds, depth 8, 20 rows per leaf.
 V1 = BoostedTrees("V1", rounds=600, learning_rate=0.05, max_depth=8, min_rows_per_leaf=20)
 # Ensemble member A: 500 rounds, depth 9, 20 rows per leaf.
-A = BoostedTrees("A", rounds=500, learning_rate=0.05, max_depth=9, min_rows_per_leaf=20)
-# Ensemble member B: 500 rounds, depth 8, 10 rows per leaf, 80% row subsample.
-B = BoostedTrees("B", rounds=500, learning_rate=0.05, max_depth=8, min_rows_per_leaf=10, subsample=0.8)
-
-
-def training_frame(
-    matrix: DataFrame,
-    feature_cols: Sequence[str],
-    positive_weight: float = 115.0,
-    keep: Sequence[str] = ("ID",),
-    label_col: str = "label",
-    rows_per_partition: int = ROWS_PER_PARTITION,
-) -> DataFrame:
-    """features vector, double label, class weight and kept columns; cached.
-
-    The partition count follows the row count, so small inputs do not pay
-    for many tiny tasks on every tree level and large ones spread evenly.
-    """
-    assembled = VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep").transform(matrix)
-    has_label = label_col in matrix.columns
-    cols = [*keep, "features"]
-    if has_label:
-        cols += [
-            F.col(label_col).cast("double").alias("label"),
-            F.when(F.col(label_col) == 1, F.lit(float(positive_weight))).otherwise(F.lit(1.0)).alias("weight"),
-        ]
-    extra = [c for c in ("fold",) if c in matrix.columns and c not in keep]
-    frame = assembled.select(*cols, *extra)
-    parts = max(1, math.ceil(matrix.count() / rows_per_partition))
-    cached = frame.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
-
-
-_MODELS: dict[tuple, GBTClassificationModel] = {}
-_SCORES: dict[tuple, DataFrame] = {}
-_LOCK = threading.Lock()
-
-
-def _key(preset: BoostedTrees, data: DataFrame, rows_key: tuple | None) -> tuple:
-    # rows_key describes the training rows (tables, folds, split); without it
-    # only the same DataFrame plan is recognised.
-    return (preset, rows_key if rows_key is not None else data.semanticHash(), tuple(data.columns))
-
-
-# Source files whose code decides what a fitted model means; a change to any
-# of them gives saved models a new name, so stale fits are never loaded.
-_MODEL_CODE = ("features.py", "daily.py", "folds.py", "training.py")
-
-
-def _code_fingerprint() -> str:
-    here = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    for name in _MODEL_CODE:
-        with open(os.path.join(here, name), "rb") as fh:
-            digest.update(fh.read())
-    for name in ("matrices.py",):
-        with open(os.path.join(here, "..", "plans", name), "rb") as fh:
-            digest.update(fh.read())
-    return digest.hexdigest()[:16]
+A = BoostedTrees("A", rounds=500, learning_rate=0.05, max_depth=9, min_rows_per_leaf=20, max_leaves=127)
+# Ensemble member B: 500 rounds, depth 8, 10 rows per leaf, 80% row subsample, no leaf cap beyond the depth.
+B = BoostedTrees("B", rounds=500, learning_rate=0.05, max_depth=8, min_rows_per_leaf=10, max_leaves=256, subsample=0.8)
 
 
-def _saved_path(spark, preset: BoostedTrees, rows_key: tuple) -> str:
-    from faultline.session import stable_path
+def feature_array(feature_cols: Sequence[str]) -> Column:
+    return F.array(*[F.col(c).cast("double") for c in feature_cols]).alias("features")
 
-    name = hashlib.sha1(repr((preset, rows_key, _code_fingerprint())).encode()).hexdigest()[:20]
-    return stable_path(spark, "models", name)
 
+def training_frame(matrix: DataFrame, feature_cols: Sequence[str], keep: Sequence[str] = ("ID",)) -> DataFrame:
+    """Kept columns, label and fold where present, and the features as one array; written once."""
+    extra = [c for c in ("label", "fold") if c in matrix.columns and c not in keep]
+    return spread(materialise(matrix.select(*keep, *extra, feature_array(feature_cols))))
 
-def _hadoop_fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spreads a stored table of fewer files than cores over the cores; leaves larger ones alone."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if len(frame.inputFiles()) < cores else frame
 
-def _load_saved(spark, path: str) -> GBTClassificationModel | None:
-    fs, marker = _hadoop_fs(spark, f"{path}/_COMMITTED")
-    if fs.exists(marker):
-        return GBTClassificationModel.load(f"{path}/model")
-    return None
 
+def _features(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
-def _save(spark, model: GBTClassificationModel, path: str) -> None:
-    model.write().overwrite().save(f"{path}/model")
-    fs, marker = _hadoop_fs(spark, f"{path}/_COMMITTED")
-    fs.create(marker, True).close()
-
-
-def fit_many(
-    jobs: Sequence[tuple[BoostedTrees, DataFrame] | tuple[BoostedTrees, DataFrame, tuple | None]],
-    parallelism: int = CONCURRENT_FITS,
-) -> list[GBTClassificationModel]:
-    """Fit (preset, rows[, rows_key]) jobs concurrently and reuse earlier fits.
-
-    Fits are kept for the session.  A job with a rows_key (a description of
-    its training rows: tables with their sizes and times, folds, seed) is
-    also saved under spark.checkpoint.dir, so a restarted run loads the fits
-    it already finished instead of training them again.
-    """
-    keys = [_key(j[0], j[1], j[2] if len(j) > 2 else None) for j in jobs]
-    todo = {}
-    with _LOCK:
-        for key, job in zip(keys, jobs):
-            if key not in _MODELS and key not in todo:
-                todo[key] = (job[0], job[1], job[2] if len(job) > 2 else None)
-
-    def fit(item):
-        key, (preset, data, rows_key) = item
-        if rows_key is None:
-            return key, preset.estimator().fit(data)
-        spark = data.sparkSession
-        path = _saved_path(spark, preset, rows_key)
-        model = _load_saved(spark, path)
-        if model is None:
-            model = preset.estimator().fit(data)
-            _save(spark, model, path)
-        return key, model
 
+def fit_models(
+    frame: DataFrame, jobs: Sequence[tuple[BoostedTrees, int | None]], max_rows: int = MAX_FIT_ROWS
+) -> list[FittedTrees]:
+    """Fit each (preset, held-out fold or None) to the rows of `frame` outside that fold."""
+    spark = frame.sparkSession
+    source = (frame.semanticHash(), *frame.inputFiles(), max_rows)
+    fitted = remember(spark, ("models", source), dict)
+    todo = [job for job in dict.fromkeys(jobs) if job not in fitted]
     if todo:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo)))) as pool:
-            for key, model in pool.map(fit, list(todo.items())):
-                with _LOCK:
-                    _MODELS[key] = model
-    return [_MODELS[k] for k in keys]
-
-
-def probability(model: GBTClassificationModel, df: DataFrame, out_col: str = "probability") -> DataFrame:
-    """Adds the class-1 probability of a fitted model (a narrow projection)."""
-    tag = f"_{out_col}"
-    m = model.copy()
-    m.setProbabilityCol(f"{tag}_vec").setRawPredictionCol(f"{tag}_raw").setPredictionCol(f"{tag}_pred")
-    scored = m.transform(df)
-    return scored.withColumn(out_col, vector_to_array(F.col(f"{tag}_vec"))[1]).drop(f"{tag}_vec", f"{tag}_raw", f"{tag}_pred")
-
-
-def mean_probability(models: Sequence[GBTClassificationModel], df: DataFrame, out_col: str = "score") -> DataFrame:
-    """Mean class-1 probability of several models, in one pass over the rows."""
-    cols = []
-    for j, m in enumerate(models):
-        df = probability(m, df, f"_p{j}")
-        cols.append(F.col(f"_p{j}"))
-    total = cols[0]
-    for c in cols[1:]:
-        total = total + c
-    return df.withColumn(out_col, total / F.lit(float(len(models)))).drop(*[f"_p{j}" for j in range(len(models))])
+        fitted.update(_fit_in_tasks(frame, todo, max_rows))
+    return [fitted[job] for job in jobs]
+
+
+def _fit_in_tasks(frame: DataFrame, jobs: list[tuple[BoostedTrees, int | None]], max_rows: int) -> dict:
+    fold = F.col("fold") if "fold" in frame.columns else F.lit(None).cast("int").alias("fold")
+    rows = frame.select("label", fold, "features").withColumn("draw", F.xxhash64(F.lit(42), "label", "fold", "features"))
+    different = rows.agg(F.approx_count_distinct("draw")).first()[0]
+    if different > max_rows:
+        rows = rows.where(F.pmod("draw", F.lit(1_000_000)) < int(1_000_000 * max_rows / different))
+    rows = rows.groupBy("draw", "label", "fold", "features").agg(F.count(F.lit(1)).alias("copies"))
+    wanted = [F.lit(i) if held is None else F.when(~F.col("fold").eqNullSafe(held), i) for i, (_, held) in enumerate(jobs)]
+    per_job = rows.select(F.explode(F.array_compact(F.array(*wanted))).alias("job"), "draw", "label", "copies", "features")
+
+    def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = list(batches)
+        if not received:
+            return
+        # One order whatever the shuffle delivered, so that a repeated task fits the same trees.
+        table = pa.Table.from_batches(received).sort_by("draw").combine_chunks()
+        job = table["job"][0].as_py()
+        label, copies = (table[c].to_numpy().astype(float) for c in ("label", "copies"))
+        model = fit(jobs[job][0], _features(table["features"].chunk(0)), label, copies)
+        yield pa.RecordBatch.from_pydict({"job": pa.array([job], pa.int32()), "model": [pickle.dumps(model)]})
+
+    # Partition i holds exactly the rows of fit i; only the fitted trees reach the driver.
+    models = per_job.repartitionById(len(jobs), F.col("job")).mapInArrow(fit_one, "job int, model binary").collect()
+    if len(models) < len(jobs):
+        raise ValueError("a fit has no labelled rows outside its held-out fold")
+    return {jobs[row["job"]]: pickle.loads(row["model"]) for row in models}
+
+
+def mean_probability(models: Sequence[FittedTrees], df: DataFrame, out_col: str = "score") -> DataFrame:
+    """Adds the mean class-1 probability of several models, in one pass over the rows."""
+
+    @F.arrow_udf("double")
+    def score(features: pa.Array) -> pa.Array:
+        x = _features(features)
+        total = np.zeros(len(x))
+        for model in models:
+            for margin in model.margins(x):
+                pass
+            total += sigmoid(margin)
+        return pa.array(total / len(models))
+
+    return df.withColumn(out_col, score("features"))
+
+
+def probability(model: FittedTrees, df: DataFrame, out_col: str = "probability") -> DataFrame:
+    """Adds the class-1 probability of a fitted model."""
+    return mean_probability([model], df, out_col)
 
 
 @dataclass
@@ -234,73 +122,50 @@ class CrossValidated:
     """Out-of-fold scores of a blend of presets and the fold models behind them."""
 
     scores: DataFrame  # kept columns + fold, label, score
-    fold_models: list[list[GBTClassificationModel]]  # [fold][member]
+    fold_models: list[list[FittedTrees]]  # [fold][member]
     k: int
 
 
 def cross_validate(
-    frame: DataFrame,
-    presets: Sequence[BoostedTrees],
-    k: int,
-    refit: bool = True,
-    parallelism: int | None = None,
-    rows_key: tuple | None = None,
-) -> tuple[CrossValidated, list[GBTClassificationModel]]:
+    frame: DataFrame, presets: Sequence[BoostedTrees], k: int, refit: bool = True
+) -> tuple[CrossValidated, list[FittedTrees]]:
     """Fit every (fold, member) model and the full refits together; score held-out rows.
 
-    `frame` is a cached training frame with a fold column.  Each held-out
-    fold is scored only by models trained without it, by the mean of the
-    members' probabilities.  `rows_key` describes the frame's rows so that
-    later jobs over the same rows reuse the fits.
+    `frame` is a training frame with a fold column.  Each held-out fold is
+    scored only by models trained without it, by the mean of the members'
+    probabilities.
     """
-
-    def key(part):
-        return None if rows_key is None else (*rows_key, part)
-
-    jobs = [(p, frame.where(F.col("fold") != f), key(("without_fold", f))) for f in range(k) for p in presets]
-    if refit:
-        jobs += [(p, frame, key(("all",))) for p in presets]
-    models = fit_many(jobs, parallelism or max(1, min(CONCURRENT_FITS, len(jobs))))
+    jobs = [(p, f) for f in range(k) for p in presets] + [(p, None) for p in presets if refit]
+    models = fit_models(frame, jobs)
     per_fold = [models[f * len(presets) : (f + 1) * len(presets)] for f in range(k)]
-    refits = models[k * len(presets) :] if refit else []
-    scores_key = None if rows_key is None else (tuple(presets), rows_key, k)
-    with _LOCK:
-        scores = _SCORES.get(scores_key) if scores_key is not None else None
-    if scores is None:
-        parts = [mean_probability(per_fold[f], frame.where(F.col("fold") == f)) for f in range(k)]
+
+    def score() -> DataFrame:
+        parts = [mean_probability(per_fold[f], frame.where(F.col("fold") == f)).drop("features") for f in range(k)]
         scores = parts[0]
-        for p in parts[1:]:
-            scores = scores.unionByName(p)
-        scores = scores.drop("features", "weight")
-        if scores_key is not None:
-            # Scoring held-out rows with hundreds of trees per model is costly;
-            # jobs over the same rows share one cached copy.
-            scores = scores.persist(StorageLevel.MEMORY_AND_DISK)
-            with _LOCK:
-                _SCORES[scores_key] = scores
-    return CrossValidated(scores=scores, fold_models=per_fold, k=k), refits
-
-
-def logloss_curve(model: GBTClassificationModel, holdout: DataFrame) -> list[float]:
-    """Unweighted held-out log loss after each boosting round (no early stopping).
-
-    MLlib reports twice the logistic loss of its margin, p = 1 / (1 + e^(-2F)),
-    averaged with the row weights; every held-out row weighs 1 here.
-    """
-    unit = holdout.withColumn("weight", F.lit(1.0))
-    return [v / 2.0 for v in model.evaluateEachIteration(unit)]
+        for part in parts[1:]:
+            scores = scores.unionByName(part)
+        return materialise(scores)
 
+    key = ("scores", frame.semanticHash(), *frame.inputFiles(), *presets, k)
+    return CrossValidated(remember(frame.sparkSession, key, score), per_fold, k), models[k * len(presets) :]
 
-_SPLIT = re.compile(r"If \(feature (\d+) ")
 
+def logloss_curve(model: FittedTrees, holdout: DataFrame) -> list[float]:
+    """Unweighted held-out log loss after each boosting round (no early stopping)."""
 
-def split_counts(model: GBTClassificationModel, feature_names: Sequence[str]) -> list[tuple[str, int]]:
-    """Number of internal nodes splitting on each feature, over all trees.
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sign = 1.0 - 2.0 * batch["label"].to_numpy()
+            sums = [float(np.logaddexp(0.0, sign * margin).sum()) for margin in model.margins(_features(batch["features"]))]
+            yield pa.RecordBatch.from_pydict(
+                {"round": pa.array(range(len(sums)), pa.int32()), "loss": sums, "n": pa.array([len(sign)] * len(sums), pa.int64())}
+            )
 
-    Read from the model's text form, whose size is bounded by the number of
-    trees and their depth, not by the data.
-    """
-    counts = [0] * len(feature_names)
-    for m in _SPLIT.finditer(model.toDebugString):
-        counts[int(m.group(1))] += 1
-    return list(zip(feature_names, counts))
+    per_batch = holdout.select("label", "features").mapInArrow(losses, "round int, loss double, n bigint")
+    curve = per_batch.groupBy("round").agg((F.sum("loss") / F.sum("n")).alias("loss")).orderBy("round")
+    return [row["loss"] for row in curve.collect()]
+
+
+def split_counts(model: FittedTrees, feature_names: Sequence[str]) -> list[tuple[str, int]]:
+    """Number of internal nodes splitting on each feature, over all trees."""
+    return list(zip(feature_names, model.split_counts(len(feature_names))))

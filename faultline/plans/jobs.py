@@ -7,7 +7,6 @@ caller decides whether to show, write or collect it.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from faultline.operators import profiles, sketches
 from faultline.operators.folds import class_weights as add_class_weights
 from faultline.operators.folds import stratified_folds as assign_stratified_folds
 from faultline.plans import matrices
-from faultline.session import stable_path
+from faultline.session import materialise, output_dir
 from faultline.sources.readings import (
     TEMPLATE,
     TEST,
@@ -48,11 +47,6 @@ def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- ingestion -------------------------------------------------------------
 
 
-def _output_dir(spark: SparkSession, job: str, base_dir: str) -> str:
-    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return stable_path(spark, "outputs", job, tag)
-
-
 def labelled_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean labelled readings; rows with an invalid label are written to a quarantine table.
 
@@ -60,7 +54,7 @@ def labelled_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     raw = read_table(spark, base_dir, TRAIN)
     ing = ingest_labelled(raw)
-    quarantine_path = f"{_output_dir(spark, 'labelled_ingest', base_dir)}/quarantine"
+    quarantine_path = f"{output_dir(spark, 'labelled_ingest', base_dir)}/quarantine"
     ing.quarantine.write.mode("overwrite").parquet(quarantine_path)
     shape = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_if(valid_target("target")).alias("valid")).first()
     log.info(
@@ -184,7 +178,7 @@ def spike_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each test reading with its date's X3/X4 statistics and its deviations from them."""
     pooled = _pooled(spark, base_dir)
-    daily = matrices.materialise(daily_ops.daily_stats(pooled).select("Date", "d_X3_mean", "d_X4_mean", "d_X3_max", "d_X4_max"))
+    daily = materialise(daily_ops.daily_stats(pooled).select("Date", "d_X3_mean", "d_X4_mean", "d_X3_max", "d_X4_max"))
     test = feat.sensor_logs(load_test(spark, base_dir))
     return daily_ops.attach_daily(test, daily).select(
         "ID", "d_X3_mean", "d_X4_mean", "d_X3_max", "d_X4_max",

@@ -13,7 +13,6 @@ nulls); integer columns stay integers.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from faultline.functions.columns import SENSORS
 from faultline.operators.daily import attach_daily, daily_feature_table, pool_readings
 from faultline.operators.features import BASIC, EXTENDED, EXTENDED_ROW_FEATURES, SINGLE_MODEL_FEATURES, row_features
-from faultline.session import checkpoint_dir
+from faultline.session import materialise
 
 DAILY_MODEL_COLUMNS = [
     "d_X3_max", "d_X4_max", "d_X3_mean", "d_X4_mean",
@@ -50,17 +49,6 @@ def single_matrix_unlabelled(readings: DataFrame) -> DataFrame:
     return feats.fillna(0, subset=SINGLE_MODEL_FEATURES)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write a shared intermediate to the checkpoint folder and read it back.
-
-    That cuts its lineage, and the planner then knows its size when it picks
-    a join.
-    """
-    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def daily_table(all_train: DataFrame, test: DataFrame) -> DataFrame:
     """The pooled daily feature table, written once for every consumer."""
     return materialise(daily_feature_table(pool_readings(all_train, test)))

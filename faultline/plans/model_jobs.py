@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from faultline.functions.columns import epoch_ms_to_ts
 from faultline.operators import isolation, metrics
-from faultline.operators.training import V1, fit_many, logloss_curve, mean_probability, probability, training_frame
+from faultline.operators.training import V1, fit_models, logloss_curve, mean_probability, probability, training_frame
 from faultline.operators.features import SINGLE_MODEL_FEATURES
 from faultline.plans import scoring
 from faultline.plans.matrices import single_matrix
-from faultline.session import stable_path
+from faultline.session import materialise, output_dir
 from faultline.operators.daily import pool_readings
 from faultline.sources.readings import TEST, TRAIN, all_train_rows, load_test, load_train, read_table
 
@@ -36,15 +36,20 @@ def _single(spark: SparkSession, base_dir: str):
     return data, cv, refits
 
 
-def _ensemble(spark: SparkSession, base_dir: str, with_folds: bool = True):
+def _ensemble(spark: SparkSession, base_dir: str):
     train, test = _raw(spark, base_dir)
     data = scoring.ensemble_training_set(train, test, scoring.ENSEMBLE.folds, scoring.ENSEMBLE.seed)
-    if not with_folds:
-        return data, None, fit_many([(m, data.train, (*data.rows_key, ("all",))) for m in scoring.ENSEMBLE.members])
     cv, refits = scoring.cross_validated(scoring.ENSEMBLE, data)
     return data, cv, refits
 
 
+def _refit_member(spark: SparkSession, base_dir: str, member: int):
+    """The ensemble's rows and one of its members fitted to all labelled readings."""
+    train, test = _raw(spark, base_dir)
+    data = scoring.ensemble_training_set(train, test, scoring.ENSEMBLE.folds, scoring.ENSEMBLE.seed)
+    return data, fit_models(data.train, [(scoring.ENSEMBLE.members[member], None)])[0]
+
+
 def single_model_parts(spark: SparkSession, base_dir: str):
     """The refit single-model preset and its out-of-fold threshold (for scoring elsewhere)."""
     _, cv, refits = _single(spark, base_dir)
@@ -55,14 +60,14 @@ def single_model_parts(spark: SparkSession, base_dir: str):
 def single_model_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Submission of the single-model job, also written as CSV under the checkpoint folder."""
     train, test = _raw(spark, base_dir)
-    out = stable_path(spark, "outputs", "single_model_scoring")
+    out = output_dir(spark, "single_model_scoring", base_dir)
     return scoring.run(spark, train, test, scoring.SINGLE, output_path=out).predictions
 
 
 def ensemble_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Submission of the two-member ensemble job, also written as CSV."""
     train, test = _raw(spark, base_dir)
-    out = stable_path(spark, "outputs", "ensemble_scoring")
+    out = output_dir(spark, "ensemble_scoring", base_dir)
     return scoring.run(spark, train, test, scoring.ENSEMBLE, output_path=out).predictions
 
 
@@ -111,26 +116,26 @@ def validation_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def primary_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of each test reading from member A refit on all labelled readings."""
-    data, _, refits = _ensemble(spark, base_dir, with_folds=False)
-    return probability(refits[0], data.test).select("ID", "probability")
+    data, model = _refit_member(spark, base_dir, 0)
+    return probability(model, data.test).select("ID", "probability")
 
 
 def secondary_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of each test reading from member B refit on all labelled readings."""
-    data, _, refits = _ensemble(spark, base_dir, with_folds=False)
-    return probability(refits[1], data.test).select("ID", "probability")
+    data, model = _refit_member(spark, base_dir, 1)
+    return probability(model, data.test).select("ID", "probability")
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Split counts of member A refit on all labelled readings, ranked, top 15 marked."""
-    data, _, refits = _ensemble(spark, base_dir, with_folds=False)
-    return scoring.importance_table(spark, refits[0], data.features, scoring.ENSEMBLE.top_features)
+    data, model = _refit_member(spark, base_dir, 0)
+    return scoring.importance_table(spark, model, data.features, scoring.ENSEMBLE.top_features)
 
 
 def oof_threshold_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chosen threshold of the blend with its pooled out-of-fold F1 and per-fold F1 summary."""
     _, cv, _ = _ensemble(spark, base_dir)
-    oof = cv.scores.persist()
+    oof = cv.scores
     threshold, f1 = metrics.tune_threshold(oof, scoring.ENSEMBLE.step)
     summary = metrics.cv_summary(metrics.fold_f1(oof, 0.5))
     return summary.select(F.lit(threshold).alias("threshold"), F.lit(f1).alias("oof_f1"), "mean_f1", "std_f1")
@@ -143,10 +148,8 @@ def time_based_validation(spark: SparkSession, base_dir: str, holdout_days: int
     cutoff: dt.date = last_day - dt.timedelta(days=holdout_days)
     split = labelled.withColumn("fold", (F.to_date("Date") > F.lit(cutoff)).cast("int"))
     frame = training_frame(single_matrix(split, extra=("fold",)), SINGLE_MODEL_FEATURES)
-    train_rows, valid_rows = frame.where("fold = 0"), frame.where("fold = 1")
-    key = ("time_based", scoring.file_versions(read_table(spark, base_dir, TRAIN)), cutoff.isoformat(), "train")
-    model = fit_many([(V1, train_rows, key)])[0]
-    scored = probability(model, valid_rows, "score")
+    model = fit_models(frame, [(V1, 1)])[0]
+    scored = materialise(probability(model, frame.where("fold = 1"), "score"))
     threshold, f1 = metrics.tune_threshold(scored, 0.01)
     counts = frame.groupBy().agg(F.count_if(F.col("fold") == 0).alias("n_train"), F.count_if(F.col("fold") == 1).alias("n_valid"))
     return counts.select(F.lit(cutoff).alias("cutoff"), "n_train", "n_valid", F.lit(threshold).alias("threshold"), F.lit(f1).alias("f1"))
@@ -164,7 +167,7 @@ def same_date_flip(spark: SparkSession, base_dir: str, margin: float = 0.5) -> D
     data, cv, refits = _single(spark, base_dir)
     threshold, _ = metrics.tune_threshold(cv.scores, 0.01)
     test_rows = read_table(spark, base_dir, TEST).select("ID", epoch_ms_to_ts("Date").alias("Date"))
-    probs = probability(refits[0], data.test).select("ID", "probability").join(test_rows, "ID")
+    probs = materialise(probability(refits[0], data.test).select("ID", "probability")).join(test_rows, "ID")
     return metrics.flip_same_date(probs, threshold, margin).select(
         "ID", "Date", "probability", "pred", "flipped", "target"
     )

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,11 @@ from faultline.operators.training import (
     cross_validate,
     mean_probability,
     split_counts,
+    spread,
     training_frame,
 )
 from faultline.plans.matrices import ENSEMBLE_FEATURES, ensemble_matrix, single_matrix, single_matrix_unlabelled
+from faultline.session import materialise, remember
 from faultline.sources.readings import Ingested, clean_readings, ingest_labelled, ingest_unlabelled
 from faultline.sources.submission import prediction_table, write_csv
 
@@ -62,13 +64,12 @@ ENSEMBLE = ScoringPlan("ensemble", (A, B), folds=3, step=0.005, top_features=15,
 
 @dataclass
 class TrainingSet:
-    """Cached training rows (with folds) and the cached rows to score."""
+    """Stored training rows (with folds) and the stored rows to score."""
 
     train: DataFrame
     test: DataFrame
     features: list[str]
     ingested: Ingested
-    rows_key: tuple = ()
 
 
 @dataclass
@@ -84,7 +85,6 @@ class ScoringReport:
     importance: DataFrame
     summary: DataFrame
     quarantined: DataFrame
-    extras: dict = field(default_factory=dict)
 
 
 def file_versions(df: DataFrame) -> tuple:
@@ -106,49 +106,34 @@ def rows_key(name: str, train_raw: DataFrame, test_raw: DataFrame | None, k: int
     return (name, file_versions(train_raw), test_files, k, seed)
 
 
-# Cached training sets of this session, by what they are built from.
-_SETS: dict[tuple, TrainingSet] = {}
-
-
-def _remembered(key: tuple, build) -> TrainingSet:
-    if key not in _SETS:
-        _SETS[key] = build()
-    return _SETS[key]
-
-
 def single_training_set(train_raw: DataFrame, test_raw: DataFrame | None, k: int = 5, seed: int = 42) -> TrainingSet:
-    """Cached 25-feature training rows with folds and, if given, the cached rows to score."""
-    key = rows_key("single", train_raw, None, k, seed)
-    scored = file_versions(test_raw) if test_raw is not None else ()
-    return _remembered(("single-set", key, scored), lambda: _build_single(train_raw, test_raw, k, seed, key))
+    """25-feature training rows with folds and, if given, the rows to score; built once per input."""
 
+    def build() -> TrainingSet:
+        ing = ingest_labelled(train_raw)
+        folded = assign_folds(ing.rows, k=k, seed=seed)
+        train = training_frame(single_matrix(folded, extra=("fold",)), SINGLE_MODEL_FEATURES)
+        test = None
+        if test_raw is not None:
+            test = training_frame(single_matrix_unlabelled(ingest_unlabelled(test_raw)), SINGLE_MODEL_FEATURES)
+        return TrainingSet(train, test, list(SINGLE_MODEL_FEATURES), ing)
 
-def _build_single(train_raw: DataFrame, test_raw: DataFrame | None, k: int, seed: int, key: tuple) -> TrainingSet:
-    ing = ingest_labelled(train_raw)
-    matrix = assign_folds(single_matrix(ing.rows), k=k, seed=seed)
-    train = training_frame(matrix, SINGLE_MODEL_FEATURES, keep=("ID",))
-    test = None
-    if test_raw is not None:
-        test = training_frame(single_matrix_unlabelled(ingest_unlabelled(test_raw)), SINGLE_MODEL_FEATURES, keep=("ID",))
-    return TrainingSet(train, test, list(SINGLE_MODEL_FEATURES), ing, key)
+    return remember(train_raw.sparkSession, rows_key("single", train_raw, test_raw, k, seed), build)
 
 
 def ensemble_training_set(train_raw: DataFrame, test_raw: DataFrame, k: int = 3, seed: int = 42) -> TrainingSet:
-    """Cached 57-feature training rows with folds and the cached test rows to score."""
-    key = rows_key("ensemble", train_raw, test_raw, k, seed)
-    return _remembered(("ensemble-set", key), lambda: _build_ensemble(train_raw, test_raw, k, seed, key))
+    """57-feature training rows with folds and the test rows to score; built once per input."""
 
+    def build() -> TrainingSet:
+        ing = ingest_labelled(train_raw)
+        matrix = ensemble_matrix(ing.rows, ingest_unlabelled(test_raw), clean_readings(train_raw, labelled=True))
+        # Folds join the stored rows, which carry their features as one column.
+        labelled = training_frame(matrix.where(F.col("split") == "train"), ENSEMBLE_FEATURES)
+        train = spread(materialise(assign_folds(labelled, k=k, seed=seed)))
+        test = training_frame(matrix.where(F.col("split") == "test").drop("label"), ENSEMBLE_FEATURES)
+        return TrainingSet(train, test, list(ENSEMBLE_FEATURES), ing)
 
-def _build_ensemble(train_raw: DataFrame, test_raw: DataFrame, k: int, seed: int, key: tuple) -> TrainingSet:
-    ing = ingest_labelled(train_raw)
-    test = ingest_unlabelled(test_raw)
-    matrix = ensemble_matrix(ing.rows, test, clean_readings(train_raw, labelled=True))
-    train_rows = assign_folds(matrix.where(F.col("split") == "train").drop("split"), k=k, seed=seed)
-    train = training_frame(train_rows, ENSEMBLE_FEATURES, keep=("ID",))
-    test_rows = matrix.where(F.col("split") == "test").drop("split", "label")
-    test_frame = training_frame(test_rows, ENSEMBLE_FEATURES, keep=("ID",))
-    # The daily features pool the test rows, so the test files are part of the key.
-    return TrainingSet(train, test_frame, list(ENSEMBLE_FEATURES), ing, key)
+    return remember(train_raw.sparkSession, rows_key("ensemble", train_raw, test_raw, k, seed), build)
 
 
 def training_set(plan: ScoringPlan, train_raw: DataFrame, test_raw: DataFrame) -> TrainingSet:
@@ -171,25 +156,31 @@ def run(
     test_raw: DataFrame,
     plan: ScoringPlan = SINGLE,
     output_path: str | None = None,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> ScoringReport:
-    """Run a scoring job end to end and optionally write the submission CSV."""
+    """Run a scoring job end to end and optionally write its files.
+
+    With an output path, the submission goes there as CSV and the train rows
+    whose target is not 0 or 1 go to `<output_path>_quarantine` as Parquet.
+    """
     data = training_set(plan, train_raw, test_raw)
-    cv, refits = cross_validate(data.train, plan.members, plan.folds, rows_key=data.rows_key)
-    oof = cv.scores.persist()
+    cv, refits = cross_validate(data.train, plan.members, plan.folds)
+    oof = cv.scores
 
     per_fold = metrics.fold_f1(oof, 0.5)
     summary_cv = metrics.cv_summary(per_fold)
     threshold, oof_f1 = metrics.tune_threshold(oof, plan.step)
     classification = metrics.classification_report(metrics.apply_threshold(oof, threshold))
 
-    probs = mean_probability(refits, data.test, "probability").select("ID", "probability")
+    # Stored, so that the files, the summary and the caller don't score every row again.
+    probs = materialise(mean_probability(refits, data.test, "probability").select("ID", "probability"))
     predictions = prediction_table(probs, threshold)
     importance_model = cv.fold_models[-1][0] if plan.importance_from == "last_fold" else refits[0]
     importance = importance_table(spark, importance_model, data.features, plan.top_features)
     summary = metrics.prediction_summary(predictions.withColumn("pred", F.col("target").cast("int")))
 
     if output_path:
+        data.ingested.quarantine.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}_quarantine")
         write_csv(predictions, output_path, single_file=single_file)
     report = ScoringReport(
         predictions=predictions,
@@ -213,9 +204,10 @@ def log_report(report: ScoringReport, plan: ScoringPlan) -> None:
     log.info("%s: per-fold F1 at 0.5: %s", plan.name, [tuple(r) for r in report.fold_f1.orderBy("fold").collect()])
     log.info("%s: CV summary: %s", plan.name, report.cv_summary.first().asDict())
     log.info("%s: threshold %.3f, out-of-fold F1 %.4f", plan.name, report.threshold, report.oof_f1)
+    log.info("%s: per class at the threshold: %s", plan.name, [tuple(r) for r in report.classification.collect()])
     log.info("%s: prediction summary: %s", plan.name, report.summary.first().asDict())
     log.info("%s: top features: %s", plan.name, [r["feature"] for r in report.importance.where("top").orderBy("rank").collect()])
 
 
 def cross_validated(plan: ScoringPlan, data: TrainingSet, refit: bool = True) -> tuple[CrossValidated, list]:
-    return cross_validate(data.train, plan.members, plan.folds, refit=refit, rows_key=data.rows_key)
+    return cross_validate(data.train, plan.members, plan.folds, refit=refit)

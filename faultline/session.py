@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import uuid
+from collections.abc import Callable, Hashable
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -56,6 +60,39 @@ def stable_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark), *parts])
 
 
+def output_dir(spark: SparkSession, job: str, base_dir: str) -> str:
+    """Where a job keeps its files for one folder of input tables."""
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return stable_path(spark, "outputs", job, tag)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write a shared intermediate to the checkpoint folder and read it back.
+
+    That cuts its lineage, and the planner then knows its size when it picks
+    a join.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# What the jobs of the running Spark application share, by what it was made from.
+_SHARED: dict[str, dict[Hashable, Any]] = {}
+
+
+def remember(spark: SparkSession, key: Hashable, build: Callable[[], Any]) -> Any:
+    """build() once per key and Spark application; a new application starts afresh."""
+    application = spark.sparkContext.applicationId
+    if application not in _SHARED:
+        _SHARED.clear()
+        _SHARED[application] = {}
+    shared = _SHARED[application]
+    if key not in shared:
+        shared[key] = build()
+    return shared[key]
+
+
 def local_session(app: str = "faultline", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and command-line runs."""
     builder = (

@@ -10,7 +10,9 @@ For large ID state, run the session with the RocksDB state store.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
+import hashlib
+import pickle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from faultline.operators import features as feat
 from faultline.operators.daily import pool_readings
 from faultline.operators.metrics import predict_at
 from faultline.operators.features import SINGLE_MODEL_FEATURES
-from faultline.operators.training import probability
+from faultline.operators.training import feature_array, probability
 from faultline.plans.matrices import single_matrix_unlabelled
 from faultline.plans.model_jobs import single_model_parts
 from faultline.sources.readings import TEST, TRAIN, clean_readings
@@ -118,12 +120,11 @@ def stream_daily_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score arriving test readings with the fitted single-model preset and its tuned threshold."""
     model, threshold = single_model_parts(spark, base_dir)
-    variant = f"{model.extractParamMap()}|{model.totalNumNodes}|{threshold!r}"
+    variant = f"{hashlib.sha1(pickle.dumps(model)).hexdigest()}|{threshold!r}"
     path = stream_location(spark, "scoring", base_dir, variant)
     readings = clean_readings(table_stream(spark, base_dir, TEST), labelled=False)
     matrix = single_matrix_unlabelled(readings)
-    assembled = VectorAssembler(inputCols=SINGLE_MODEL_FEATURES, outputCol="features", handleInvalid="keep").transform(matrix)
-    scored = probability(model, assembled.select("ID", "features"))
+    scored = probability(model, matrix.select("ID", feature_array(SINGLE_MODEL_FEATURES)))
     out = scored.select("ID", "probability", predict_at("probability", threshold).cast("string").alias("target"))
     append_to(out, path, "scoring")
     return read_appended(spark, path, out.schema)

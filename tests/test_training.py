@@ -61,8 +61,8 @@ def test_split_counts_cover_every_feature(fitted):
     _, _, refits = fitted
     counts = dict(split_counts(refits[0], SINGLE_MODEL_FEATURES))
     assert set(counts) == set(SINGLE_MODEL_FEATURES)
-    # A binary tree of n nodes has (n - 1) / 2 internal (splitting) nodes.
-    assert sum(counts.values()) == sum((t.numNodes - 1) // 2 for t in refits[0].trees)
+    # A forest of t binary trees with n nodes in all has (n - t) / 2 internal (splitting) nodes.
+    assert sum(counts.values()) == (len(refits[0].value) - SMALL.rounds) // 2 > 0
 
 
 def test_scoring_job_writes_one_complete_submission(spark, tmp_path):
@@ -72,8 +72,10 @@ def test_scoring_job_writes_one_complete_submission(spark, tmp_path):
     plan = ScoringPlan("single", (SMALL,), folds=3, step=0.01, top_features=10, importance_from="last_fold")
     out = str(tmp_path / "submission")
     for _ in range(2):
-        report = scoring.run(spark, train, test, plan, output_path=out)
+        report = scoring.run(spark, train, test, plan, output_path=out, single_file=True)
     back = read_csv(spark, out)
+    invalid = train.where("target IS NULL OR target NOT IN ('0', '1')").count()
+    assert spark.read.parquet(f"{out}_quarantine").count() == invalid
     assert back.count() == test.count() == back.select("ID").distinct().count()
     assert back.exceptAll(report.predictions).count() == 0
     assert set(r["target"] for r in back.select("target").distinct().collect()) <= {"0", "1"}
