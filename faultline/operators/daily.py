@@ -6,25 +6,28 @@ readings):
 * `daily_stats` is a `groupBy(date)` whose partial aggregation runs before
   the shuffle, so every map task sends at most one row per date and a hot
   date costs no more than any other.
-* The trailing windows run on the daily table: one row per date, so the
-  ordered window (one partition per series) sees thousands of rows, never
-  the readings themselves.
-* `attach_daily` joins readings to the daily table; the daily table is
-  broadcast only after its row count is checked, otherwise a shuffle join
-  is left to the planner.
+* The trailing windows run on the daily table, one row per observed date.
+  Stored dates may carry a time of day, so that table grows with the data:
+  its dates are numbered day by day and cut into chunks, each holding a copy
+  of the dates just before it, and every window is confined to a chunk.
+* `attach_daily` leaves the choice of join to the planner.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from faultline.functions.columns import clipped_log
+from faultline.session import materialise
 
 TRAILING_WINDOWS = (3, 7, 14)
 SPIKE_EPSILON = 1e-6
+# Observed dates one window task handles.
+DATES_PER_CHUNK = 100_000
 
 
 def pool_readings(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -77,8 +80,44 @@ def daily_stats(pooled: DataFrame, grain: str = "exact", ts_col: str = "Date", s
     )
 
 
-def _ordered(key: str, series: Sequence[str]):
-    return Window.partitionBy(*series).orderBy(key)
+def numbered_dates(daily: DataFrame, key: str = "Date", series: Sequence[str] = ()) -> DataFrame:
+    """Adds seq, the place of each observed date in its series, from 1.
+
+    Dates are ranked within their calendar day; only the counts per day, whose
+    number depends on the time span alone, are summed in one ordered window.
+    """
+    # Stored, because the counts and the ranks both read it.
+    rows = materialise(daily.withColumn("_day", F.to_date(key)))
+    earlier = Window.partitionBy(*series).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = rows.groupBy(*series, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_day.select(*series, "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy(*series, "_day").orderBy(key))
+    numbered = rows.withColumn("_rank", rank).join(offsets, [*series, "_day"])
+    return numbered.withColumn("seq", (F.col("_offset") + F.col("_rank")).cast("int")).drop("_day", "_rank", "_offset")
+
+
+def with_trailing(
+    daily: DataFrame,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+    reach: int,
+    key: str = "Date",
+    series: Sequence[str] = (),
+    dates_per_chunk: int = DATES_PER_CHUNK,
+) -> DataFrame:
+    """Adds seq and window columns that look back at most `reach` observed dates.
+
+    `columns` gets the ordered window.  Each chunk of dates is a partition of
+    it and starts with copies of the `reach` dates before, dropped afterwards.
+    """
+    size = max(dates_per_chunk, reach)
+    place = F.col("seq") - 1
+    chunk = F.floor(place / size)
+    own = F.struct(chunk.alias("_chunk"), F.lit(False).alias("_copy"))
+    ahead = F.struct((chunk + 1).alias("_chunk"), F.lit(True).alias("_copy"))
+    chunks = F.array_compact(F.array(own, F.when(place % size >= size - reach, ahead)))
+    rows = numbered_dates(daily, key, series).select("*", F.inline(chunks))
+    window = Window.partitionBy(*series, "_chunk").orderBy(key)
+    return rows.withColumns(columns(window)).where(~F.col("_copy")).drop("_chunk", "_copy")
 
 
 def trailing_features(
@@ -86,6 +125,7 @@ def trailing_features(
     key: str = "Date",
     windows: Sequence[int] = TRAILING_WINDOWS,
     series: Sequence[str] = (),
+    dates_per_chunk: int = DATES_PER_CHUNK,
 ) -> DataFrame:
     """Trailing statistics over the previous w observed dates (current excluded).
 
@@ -95,34 +135,36 @@ def trailing_features(
     ratio divides the previous date's max by the mean of daily means over
     dates t-8..t-2, plus 1e-6; a zero divisor gives null.
     """
-    w = _ordered(key, series)
-    cols: dict[str, Column] = {}
-    for n in windows:
-        frame = w.rowsBetween(-n, -1)
+
+    def columns(w: WindowSpec) -> dict[str, Column]:
+        cols: dict[str, Column] = {}
+        for n in windows:
+            frame = w.rowsBetween(-n, -1)
+            for s in ("X3", "X4"):
+                cols[f"r{n}_{s}_max"] = F.max(f"d_{s}_max").over(frame)
+                cols[f"r{n}_{s}_mean"] = F.avg(f"d_{s}_mean").over(frame)
+                cols[f"r{n}_{s}_std"] = F.avg(f"d_{s}_std").over(frame)
+        baseline = w.rowsBetween(-8, -2)
         for s in ("X3", "X4"):
-            cols[f"r{n}_{s}_max"] = F.max(f"d_{s}_max").over(frame)
-            cols[f"r{n}_{s}_mean"] = F.avg(f"d_{s}_mean").over(frame)
-            cols[f"r{n}_{s}_std"] = F.avg(f"d_{s}_std").over(frame)
-    baseline = w.rowsBetween(-8, -2)
-    for s in ("X3", "X4"):
-        cols[f"{s}_spike_ratio"] = F.try_divide(
-            F.lag(f"d_{s}_max", 1).over(w),
-            F.avg(f"d_{s}_mean").over(baseline) + F.lit(SPIKE_EPSILON),
-        )
-    return daily.withColumns(cols)
+            cols[f"{s}_spike_ratio"] = F.try_divide(
+                F.lag(f"d_{s}_max", 1).over(w),
+                F.avg(f"d_{s}_mean").over(baseline) + F.lit(SPIKE_EPSILON),
+            )
+        return cols
 
+    return with_trailing(daily, columns, max(8, *windows), key, series, dates_per_chunk).drop("seq")
 
-def daily_lag(daily: DataFrame, key: str = "Date", series: Sequence[str] = ()) -> DataFrame:
+
+def daily_lag(
+    daily: DataFrame, key: str = "Date", series: Sequence[str] = (), dates_per_chunk: int = DATES_PER_CHUNK
+) -> DataFrame:
     """The previous observed date and its X3/X4 daily maxima and means."""
-    w = _ordered(key, series)
-    return daily.select(
-        *series,
-        key,
-        F.lag(key, 1).over(w).alias(f"prev_{key}"),
-        *[F.lag(f"d_{s}_{a}", 1).over(w).alias(f"prev_{s}_{a}") for a in ("max", "mean") for s in ("X3", "X4")],
-    ).select(
-        *series, key, f"prev_{key}", "prev_X3_max", "prev_X4_max", "prev_X3_mean", "prev_X4_mean"
-    )
+    previous = {f"prev_{key}": key, **{f"prev_{s}_{a}": f"d_{s}_{a}" for a in ("max", "mean") for s in ("X3", "X4")}}
+
+    def columns(w: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag(source, 1).over(w) for name, source in previous.items()}
+
+    return with_trailing(daily, columns, 1, key, series, dates_per_chunk).select(*series, key, *previous)
 
 
 DAILY_STAT_COLUMNS = [
@@ -163,13 +205,9 @@ def attach_daily(df: DataFrame, daily: DataFrame, key: str = "Date") -> DataFram
     )
 
 
-def date_sequence(pooled: DataFrame, key: str = "Date") -> DataFrame:
+def date_sequence(pooled: DataFrame, key: str = "Date", dates_per_chunk: int = DATES_PER_CHUNK) -> DataFrame:
     """Observed dates in order: sequence number, whole days since the previous date, rows."""
     per_date = pooled.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-    w = Window.orderBy(key)
-    return per_date.select(
-        key,
-        F.row_number().over(w).alias("seq"),
-        F.expr(f"timestampdiff(DAY, lag({key}, 1) OVER (ORDER BY {key}), {key})").cast("int").alias("gap_days"),
-        "n_rows",
-    )
+    dated = with_trailing(per_date, lambda w: {"_previous": F.lag(key, 1).over(w)}, 1, key, (), dates_per_chunk)
+    gap = F.expr(f"timestampdiff(DAY, _previous, {key})").cast("int")
+    return dated.select(key, "seq", gap.alias("gap_days"), "n_rows")

@@ -116,3 +116,18 @@ def test_series_key_keeps_series_apart(spark):
         assert table[("a", day)]["r3_X3_max"] == row["r3_X3_max"]
         if row["r3_X3_max"] is not None:
             assert table[("b", day)]["r3_X3_max"] == pytest.approx(row["r3_X3_max"] + 1)
+
+
+def test_chunk_borders_change_no_trailing_value(spark):
+    # 100 dates, several on some days, so that chunks of 15 end inside days.
+    pooled = spark.range(300).select(
+        F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, int(id % 100) * 7)").alias("Date"),
+        *[(F.hash("id", F.lit(i)) % 50 / 7.0).alias(f"log_X{i}") for i in range(1, 6)],
+    )
+    stats = d.daily_stats(pooled)
+    for build in (d.trailing_features, d.daily_lag):
+        whole, cut = (build(stats, dates_per_chunk=n).orderBy("Date").collect() for n in (1000, 15))
+        assert whole == cut and len(cut) == 100
+    sequence = d.date_sequence(pooled, dates_per_chunk=15).orderBy("Date").collect()
+    assert [r["seq"] for r in sequence] == list(range(1, 101))
+    assert [r["gap_days"] for r in sequence] == [None] + [0] * 99
