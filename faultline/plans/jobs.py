@@ -25,7 +25,6 @@ from faultline.sources.readings import (
     TEST,
     TRAIN,
     all_train_rows,
-    ingest_labelled,
     ingest_unlabelled,
     load_test,
     load_train,
@@ -47,21 +46,27 @@ def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- ingestion -------------------------------------------------------------
 
 
+def _quarantined(spark: SparkSession, job: str, base_dir: str, on_invalid: str = "quarantine") -> tuple[DataFrame, str]:
+    """Clean labelled readings, and where the rows with an invalid label were written."""
+    ing = load_train(spark, base_dir, on_invalid=on_invalid)
+    path = f"{output_dir(spark, job, base_dir)}/quarantine"
+    ing.quarantine.write.mode("overwrite").parquet(path)
+    return ing.rows, path
+
+
 def labelled_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean labelled readings; rows with an invalid label are written to a quarantine table.
 
     Logs the stored table's shape and how many rows were set aside.
     """
     raw = read_table(spark, base_dir, TRAIN)
-    ing = ingest_labelled(raw)
-    quarantine_path = f"{output_dir(spark, 'labelled_ingest', base_dir)}/quarantine"
-    ing.quarantine.write.mode("overwrite").parquet(quarantine_path)
+    rows, quarantine_path = _quarantined(spark, "labelled_ingest", base_dir)
     shape = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_if(valid_target("target")).alias("valid")).first()
     log.info(
         "train_readings: %d rows x %d columns; %d labelled, %d quarantined to %s",
-        shape["rows"], ing.n_columns, shape["valid"], shape["rows"] - shape["valid"], quarantine_path,
+        shape["rows"], len(raw.columns), shape["valid"], shape["rows"] - shape["valid"], quarantine_path,
     )
-    return ing.rows
+    return rows
 
 
 def unlabelled_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,8 +199,13 @@ def date_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- profiles --------------------------------------------------------------
 
 
-def label_cast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each stored target value with its integer label, validity and row count."""
+def label_cast(spark: SparkSession, base_dir: str, on_invalid: str = "quarantine") -> DataFrame:
+    """Each stored target value with its integer label, validity and row count.
+
+    Rows with an invalid label are written to a quarantine table, or fail the
+    job when on_invalid is "fail".
+    """
+    _quarantined(spark, "label_cast", base_dir, on_invalid)
     return profiles.label_cast(read_table(spark, base_dir, TRAIN))
 
 
@@ -297,13 +307,15 @@ def approx_frequent_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_matrix_single(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 25-feature training table of the single-model preset (nulls as 0)."""
-    return matrices.single_matrix(_labelled(spark, base_dir))
+    """The 25-feature training table of the single-model preset (nulls as 0); invalid labels are quarantined."""
+    rows, _ = _quarantined(spark, "feature_matrix_single", base_dir)
+    return matrices.single_matrix(rows)
 
 
 def feature_matrix_ensemble(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 57-feature table of labelled train rows and all test rows (nulls as 0)."""
-    return matrices.ensemble_matrix(_labelled(spark, base_dir), load_test(spark, base_dir), all_train_rows(spark, base_dir))
+    """The 57-feature table of labelled train rows and all test rows (nulls as 0); invalid labels are quarantined."""
+    rows, _ = _quarantined(spark, "feature_matrix_ensemble", base_dir)
+    return matrices.ensemble_matrix(rows, load_test(spark, base_dir), all_train_rows(spark, base_dir))
 
 
 def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
