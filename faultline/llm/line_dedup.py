@@ -28,7 +28,7 @@ def _key(names: list[str], *values: Column) -> list[Column]:
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     lines = docs.select(F.col(site).alias("site"), *_key(ROW, F.col("doc_id"), F.col("text")), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     line = F.trim("line")
-    return lines.where(line != "").select("site", *ROW, "place", F.length("line").alias("length"), *_key(LINE, line))
+    return lines.where(line != "").select("site", *ROW, "place", *_key(LINE, line))
 
 
 def widespread_lines(docs: DataFrame, min_sites: int, site: str = "source") -> DataFrame:
@@ -43,24 +43,23 @@ def widespread_lines(docs: DataFrame, min_sites: int, site: str = "source") -> D
     return estimated.where(sure).unionByName(counted.where(F.col("sites") >= min_sites)).select(*LINE)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, most_removed: float = 0.5, site: str = "source") -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
     """Return all rows with boilerplate lines cut from `text`, and `removed_lines`, how many.
 
-    A document that would lose more than `most_removed` of its characters
-    keeps them all: it is itself a copy of something widespread, which is for
-    a near-duplicate step to judge.  Lines are compared without the white space
+    A document that consists of nothing but such lines keeps them all: it is
+    itself a copy of something widespread, which is for a near-duplicate step
+    to judge.  Lines are compared without the white space
     around them; blank lines stay.  Null texts stay null, and rows without a
     site do not count towards a line's spread.  Other columns are kept;
     repeated rows are treated alike.
     """
     scratch = Scratch(docs.sparkSession, "boilerplate")
     known = scratch.write(widespread_lines(docs, min_sites, site))
-    found = _lines(docs, site).join(known, LINE).groupBy(*ROW, "place").agg(F.first("length").alias("length"))
-    cuts = found.groupBy(*ROW).agg(F.collect_list("place").alias("cut_places"), F.sum("length").alias("cut_chars"))
+    cuts = _lines(docs, site).join(known, LINE).groupBy(*ROW).agg(F.collect_set("place").alias("cut_places"))
     key_a, key_b = _key(ROW, docs["doc_id"], docs["text"])
-    allowed = F.col("cut_chars") <= most_removed * F.length(docs["text"])
     joined = docs.join(scratch.write(cuts), (key_a == F.col(ROW[0])) & (key_b == F.col(ROW[1])), "left")
     kept = F.filter(F.split(docs["text"], "\n"), lambda _, place: ~F.array_contains("cut_places", place))
+    allowed = F.col("cut_places").isNotNull() & F.exists(kept, lambda line: F.trim(line) != "")
     text = F.when(allowed, F.array_join(kept, "\n")).otherwise(docs["text"])
     removed = F.when(allowed, F.size("cut_places")).otherwise(0)
     columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"]
