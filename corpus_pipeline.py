@@ -30,8 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that stand on ten sources or more; every document stays."""
-    cleaned = line_dedup.remove_boilerplate(docs, min_sites=10)
+    """Cut lines that stand on ten sources or more, long ones on three or more; every document stays."""
+    cleaned = line_dedup.remove_boilerplate(docs, min_sites=10, min_sites_long=3)
     length = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 

@@ -48,8 +48,8 @@ def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that stand on ten sources or more."""
-    return line_dedup.remove_boilerplate(_table(spark, folder, "documents"), min_sites=10)
+    """All documents without the lines that stand on ten sources or more, long ones on three or more."""
+    return line_dedup.remove_boilerplate(_table(spark, folder, "documents"), min_sites=10, min_sites_long=3)
 
 
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 A line's spread is the number of distinct sites it occurs on.  One HyperLogLog
 sketch per line, merged by aggregation, estimates all spreads at once; lines
-whose estimate is near the threshold are counted exactly.
+whose estimate is near the threshold are counted exactly.  Clean prose may
+repeat a short line by chance, but not a long one, so few sites are enough for
+long lines.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ SKETCH_LG = 12
 #: Three standard errors of a sketch with 2**12 registers.
 MARGIN = 3 * 1.04 / 2 ** (SKETCH_LG / 2)
 
+#: From so many characters on (about 50 words) a line is long.
+LONG = 300
+
 LINE = ["line_a", "line_b"]
 ROW = ["row_a", "row_b"]
 
@@ -28,22 +33,23 @@ def _key(names: list[str], *values: Column) -> list[Column]:
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     lines = docs.select(F.col(site).alias("site"), *_key(ROW, F.col("doc_id"), F.col("text")), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     line = F.trim("line")
-    return lines.where(line != "").select("site", *ROW, "place", *_key(LINE, line))
+    return lines.where(line != "").select("site", *ROW, "place", (F.length(line) >= LONG).alias("long"), *_key(LINE, line))
 
 
-def widespread_lines(docs: DataFrame, min_sites: int, site: str = "source") -> DataFrame:
-    """Return the keys of all lines found on at least `min_sites` distinct sites."""
+def widespread_lines(docs: DataFrame, min_sites: int, min_sites_long: int, site: str = "source") -> DataFrame:
+    """Return the keys of all lines found on at least `min_sites` distinct sites, or `min_sites_long` if they are long."""
     lines = _lines(docs, site).where("site is not null")
+    least = F.when(F.col("long"), min_sites_long).otherwise(min_sites)
     spread = F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LG)).alias("sites")
     estimated = Scratch(docs.sparkSession, "lines").write(
-        lines.groupBy(*LINE).agg(spread).where(F.col("sites") >= F.floor(F.lit(min_sites * (1 - MARGIN))))
+        lines.groupBy(*LINE, "long").agg(spread).where(F.col("sites") >= F.floor(least * (1 - MARGIN)))
     )
-    sure = F.col("sites") > F.ceil(F.lit(min_sites * (1 + MARGIN)))
-    counted = lines.join(estimated.where(~sure).select(*LINE), LINE).groupBy(*LINE).agg(F.count_distinct("site").alias("sites"))
-    return estimated.where(sure).unionByName(counted.where(F.col("sites") >= min_sites)).select(*LINE)
+    sure = F.col("sites") > F.ceil(least * (1 + MARGIN))
+    counted = lines.join(estimated.where(~sure).select(*LINE), LINE).groupBy(*LINE, "long").agg(F.count_distinct("site").alias("sites"))
+    return estimated.where(sure).unionByName(counted.where(F.col("sites") >= least)).select(*LINE)
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source") -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_sites_long: int = 3, site: str = "source") -> DataFrame:
     """Return all rows with boilerplate lines cut from `text`, and `removed_lines`, how many.
 
     A document that consists of nothing but such lines keeps them all: it is
@@ -54,7 +60,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
     repeated rows are treated alike.
     """
     scratch = Scratch(docs.sparkSession, "boilerplate")
-    known = scratch.write(widespread_lines(docs, min_sites, site))
+    known = scratch.write(widespread_lines(docs, min_sites, min_sites_long, site))
     cuts = _lines(docs, site).join(known, LINE).groupBy(*ROW).agg(F.collect_set("place").alias("cut_places"))
     key_a, key_b = _key(ROW, docs["doc_id"], docs["text"])
     joined = docs.join(scratch.write(cuts), (key_a == F.col(ROW[0])) & (key_b == F.col(ROW[1])), "left")
