@@ -19,7 +19,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.components import connected_components
@@ -45,14 +45,24 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
-def _unit(vector: Column) -> Column:
-    """The vector at length one; null if it is null, zero or holds a null or non-finite component."""
-    wide = F.transform(vector, lambda x: x.cast("double"))
-    largest = F.aggregate(wide, F.lit(0.0), lambda a, x: F.greatest(a, F.abs(x)))
+def _units(table: DataFrame) -> DataFrame:
+    """Return (vec_id, unit, label): vectors at length one, without rows that lack an id, a label or a finite direction."""
+    wide = F.col("embedding").cast("array<double>")
     finite = F.forall(wide, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    scaled = F.transform(wide, lambda x: x / largest)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda a, x: a + x * x))
-    return F.when(finite & (largest > 0), F.transform(scaled, lambda x: x / length))
+    usable = table.where(finite & F.exists(wide, lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
+
+    def run(batches):
+        for batch in batches:
+            if len(batch):
+                scaled = _matrix(batch.column(1))
+                scaled = scaled / np.abs(scaled).max(axis=1, keepdims=True)
+                unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+                bounds = pa.array(np.arange(len(unit) + 1) * unit.shape[1], pa.int32())
+                lists = pa.ListArray.from_arrays(bounds, pa.array(unit.reshape(-1)))
+                yield pa.RecordBatch.from_arrays([batch.column(0), lists, batch.column(2)], ["vec_id", "unit", "label"])
+
+    columns = F.col("vec_id").cast("long"), wide.alias("embedding"), F.col("label").cast("long").alias("label")
+    return usable.select(*columns).mapInArrow(run, "vec_id long, unit array<double>, label long")
 
 
 def _links_in(vectors: np.ndarray, ids: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -210,8 +220,7 @@ def link_vectors(table: DataFrame, threshold: float = 0.98, least_recall: float
     added for as long as the audit finds less than `least_recall` (below 1).
     """
     scratch = Scratch(table.sparkSession, "vectors")
-    unit = table.select(F.col("vec_id").cast("long"), _unit(F.col("embedding")).alias("unit"), F.col("label").cast("long").alias("label"))
-    known = scratch.write(unit.where("unit is not null and label is not null and vec_id is not null"))
+    known = scratch.write(_units(table))
     vectors = scratch.write(known.groupBy("label", "unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     rows = table.select(F.col("vec_id").cast("long"))
     first = vectors.select(F.size("unit")).first()
