@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.llm.bit_filter import filter_bits, in_filter
 from faultline.llm.scratch import Scratch
 from faultline.llm.words import NOT_ALPHANUMERIC, hash_ngrams, hash_words, text_bytes
 
 GRAM = 5
-#: A filter of fixed size: 2**26 bits in rows of 2**15, 8 MB however many items there are.
-FILTER_BITS = 26
 
 
 def winnow(grams: np.ndarray, width: int) -> np.ndarray:
@@ -32,28 +31,6 @@ def winnow(grams: np.ndarray, width: int) -> np.ndarray:
     return np.unique(len(grams) - 1 - (np.argmin(windows, axis=1) + np.arange(len(windows))))
 
 
-def _filter_bits(hashes: DataFrame, column: str) -> np.ndarray:
-    """A bit table of a hash column: false hits are possible, misses are not."""
-    bit = F.shiftrightunsigned(F.col(column), 64 - FILTER_BITS)
-    rows = (
-        hashes.where(F.col(column).isNotNull())
-        .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-        .collect()
-    )  # at most 2**11 rows of 4 KB
-    table = np.zeros((2 ** (FILTER_BITS - 15) + 1, 2**12), np.uint8)
-    for row in rows:
-        table[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-    return table.reshape(-1)
-
-
-def _in_filter(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    # Spark numbers the bit groups from 1 for positive values and keeps value 0 in group 0.
-    bit = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    place = (bit + 2**15 - 1) // 2**15 * 2**15 + (bit - 1) % 2**15
-    return (table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-
-
 def item_windows(items: DataFrame, window: int) -> DataFrame:
     """Return (item_id, size, hash, fingerprint): every window of an item, and its winnowed fingerprints.
 
@@ -93,14 +70,14 @@ def document_windows(docs: DataFrame, windows: DataFrame, window: int) -> DataFr
     `hash` and the columns after it are null in the document's own row.
     """
     sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())  # at most `window` rows
-    tables = docs.sparkSession.sparkContext.broadcast((_filter_bits(windows, "fingerprint"), _filter_bits(windows, "hash")))
+    tables = docs.sparkSession.sparkContext.broadcast((filter_bits(windows, "fingerprint"), filter_bits(windows, "hash")))
 
     def found(words: np.ndarray, bounds: np.ndarray, size: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the given places those where a window fits and its hash passes the filter."""
         grams = hash_ngrams(words, bounds, size)
         text = np.searchsorted(bounds, at, "right") - 1
         at = at[at + size <= bounds[text + 1]]
-        at = at[_in_filter(tables.value[1], grams[at])]
+        at = at[in_filter(tables.value[1], grams[at])]
         return at, grams[at]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +123,7 @@ def _near_fingerprints(words: np.ndarray, bounds: np.ndarray, window: int, table
     least = grams.copy()
     for step in range(1, width):
         np.minimum(least, padded[step : step + len(grams)], out=least)
-    return np.flatnonzero(_in_filter(table, least))
+    return np.flatnonzero(in_filter(table, least))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:

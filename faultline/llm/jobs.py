@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import decontamination, jaccard, line_dedup, packing, pii, secrets, sharding, toxicity, vectors
+from faultline.llm import decontamination, fill_middle, jaccard, line_dedup, packing, page_text, phrases, pii, secrets, sharding, toxicity, vectors
 from faultline.llm.ranks import number_rows
 from faultline.llm.scratch import Scratch
 
@@ -110,3 +110,21 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences"
     )
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all web pages and its length in code points."""
+    return page_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def find_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most, with their counts."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"), longest=4, least=30, covered_percent=80, top=2000)
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of all documents cut and rearranged for filling in the middle: lengths, and digests of the result and of the text rebuilt from it."""
+    made = fill_middle.rearrange(_table(spark, folder, "documents"), seed=42, percent=50, percent_suffix_first=80)
+    restored = fill_middle.restore(F.col("output"), F.col("form"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)

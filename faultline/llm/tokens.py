@@ -18,7 +18,7 @@ import pandas as pd
 import tiktoken
 from tokenizers import Tokenizer
 
-from faultline.llm.words import power_tables
+from faultline.llm.words import LONG_WORD, digests, power_tables
 
 PIECE_CHARS = 500_000
 CACHED_CUTS = 300_000
@@ -120,7 +120,10 @@ class TextEncoder:
         power, inverse = power_tables(len(points) + 1)
         running = np.zeros(len(points) + 1, np.uint64)
         np.cumsum((points + 1).view(np.uint64) * power[: len(points)], out=running[1:])
-        codes, distinct = pd.factorize((running[stops] - running[starts]) * inverse[starts])
+        hashes = (running[stops] - running[starts]) * inverse[starts]
+        long = np.flatnonzero(stops - starts >= LONG_WORD)
+        hashes[long] = digests(points, starts[long], stops[long])
+        codes, distinct = pd.factorize(hashes)
         example = np.empty(len(distinct), np.int64)
         example[codes[::-1]] = np.arange(len(codes))[::-1]
         number = self._numbers(distinct, points, starts[example], stops[example])

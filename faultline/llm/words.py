@@ -2,24 +2,30 @@
 
 Separators are ASCII bytes, so UTF-8 texts are cut at byte level.  A-Z count
 as a-z.  A word's hash is a polynomial of its bytes; one running sum over the
-batch gives the hashes of all its words.  Texts are handled in pieces of a
+batch gives the hashes of all its words.  Long words can be built so that their
+polynomials agree; they get a digest instead.  Texts are handled in pieces of a
 megabyte, which bounds memory by that size or by the longest text.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1_000_000
+#: From this length on a polynomial modulo 2**64 no longer tells all words apart.
+LONG_WORD = 128
 
 _BASE = 0x9E3779B97F4A7C15
 _RANDOM = np.random.default_rng(20).integers(0, 2**63, size=(2, 256), dtype=np.uint64) | np.uint64(1)
 _BYTE_VALUES = _RANDOM[0].copy()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 _PLACES = _RANDOM[1]
+LOWER_CASE = np.arange(256, dtype=np.uint8)
+LOWER_CASE[65:91] = LOWER_CASE[97:123]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -53,6 +59,12 @@ def power_tables(size: int) -> list[np.ndarray]:
     return _powers
 
 
+def digests(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """64 bits of a cryptographic hash of each stretch of data."""
+    parts = (hashlib.blake2b(np.ascontiguousarray(data[a:b]), digest_size=8).digest() for a, b in zip(start.tolist(), stop.tolist()))
+    return np.frombuffer(b"".join(parts), np.uint64)
+
+
 def text_bytes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first text, bytes, offsets) of pieces of a binary column; a null text has no bytes."""
     if not len(texts):
@@ -90,6 +102,9 @@ def hash_words(
     np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=running[1:])
     ends = [stop, *(np.minimum(start + size, stop) for size in prefixes)]
     whole, *parts = (mix((running[end] - running[start]) * inverse[start]) for end in ends)
+    long = np.flatnonzero(stop - start >= LONG_WORD)
+    if len(long):
+        whole[long] = digests(LOWER_CASE[data], start[long], stop[long])
     return whole, start, np.searchsorted(start, offsets), *parts
 
 
