@@ -1,21 +1,24 @@
 """Mining phrases whose words occur together more often than their parts do.
 
-Phrases are counted length by length.  Each task counts in a trie of bounded
-size and hands over whole subtrees as sorted runs; Spark deals the runs out by
-the phrases' beginnings and merges them there.  A phrase can only be frequent if
-the two phrases that are one word shorter are, so each pass asks a filter of
-fixed size, made from the pass before, and counts nothing else.  The counts of
-all phrases that reach the least frequency are exact.
+Few phrases are frequent, so a first part finds out which may be: size by size,
+Spark adds up the counts of phrase hashes, and a filter of fixed size keeps
+those that reach the least frequency.  A phrase is only looked at if the two
+phrases that are one word shorter passed.  Then the phrases themselves are
+counted: each task fills tries of bounded size and hands over whole subtrees as
+sorted runs; Spark deals the runs out by the phrases' beginnings and merges them
+there.  Filters let some rare phrases through and stop no frequent one, so all
+counts are exact.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.bit_filter import filter_bits, in_filter
@@ -28,63 +31,112 @@ BREAKS = PIECE_END | separators((0x20, 0x20), (0x09, 0x09))
 UNKNOWN_LANGUAGE = "und"
 
 #: Phrases in one task's memory, about 150 bytes each.
-MOST_ENTRIES = 1_000_000
-#: Phrases counted at a time, so that their words never outgrow the word numbers.
-MOST_PLACES = 1 << (WORD_BITS - 3)
+MOST_ENTRIES = 500_000
+#: Words handled at a time, so that they never outgrow the word numbers.
+MOST_WORDS = 1 << (WORD_BITS - 3)
+#: Hashes in one task's memory before they are counted and handed over.
+MOST_HASHES = 4_000_000
+#: So many bits of a hash are left out where hashes are counted.
+CUT_BITS = 24
 #: The runs of one beginning are dealt out to so many places.
 PARTS = 16
 #: Phrases of a language are first ranked in so many groups.
 RANK_GROUPS = 64
 
-_RUN = "lang string, beginning long, hash long, phrase binary, count long"
+_RUN = "lang string, size int, beginning binary, phrase binary, count long"
+
+
+def _read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, first byte, text and piece of every word; phrases don't go beyond a piece."""
+    hashes, start, bounds = hash_words(data, offsets, BREAKS)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
+    return hashes, start, text, np.cumsum(PIECE_END[data])[start] + text if len(start) else text
+
+
+def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
+    return hash_ngrams(hashes, hashes, size)
+
+
+def _extended(places: np.ndarray, piece: np.ndarray, size: int) -> np.ndarray:
+    """Where a phrase of `size` words begins whose two parts of one word less are at `places`."""
+    if size == 1:
+        return places
+    longer = np.zeros(len(places), bool)
+    count = max(0, len(places) - size + 1)
+    longer[:count] = places[:count] & places[1 : count + 1] & (piece[:count] == piece[size - 1 :])
+    return longer
+
+
+def _frequent_places(hashes: np.ndarray, piece: np.ndarray, filters: list[np.ndarray]) -> list[np.ndarray]:
+    """For each size with a filter, flags of the words at which a phrase begins that may be frequent."""
+    found = [np.ones(len(hashes), bool)]
+    for size, bits in enumerate(filters, 1):
+        found.append(_extended(found[-1], piece, size) & in_filter(bits, _grams(hashes, size)))
+    return found[1:]
+
+
+def frequent_filter(docs: DataFrame, filters: list[np.ndarray], least: int) -> np.ndarray:
+    """The filter of phrases that are one word longer than those of the last of `filters`."""
+    size = len(filters) + 1
+    shorter = docs.sparkSession.sparkContext.broadcast(filters)
+
+    def counted(codes: list[np.ndarray]) -> pa.RecordBatch:
+        code, count = np.unique(np.concatenate(codes), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(count)], ["code", "count"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, waiting = [np.zeros(0, np.uint64)], 0
+        for batch in batches:
+            for _, data, offsets in text_bytes(batch.column(0)):
+                hashes, _, _, piece = _read_words(data, offsets)
+                places = [np.ones(len(hashes), bool), *_frequent_places(hashes, piece, shorter.value)][-1]
+                codes.append(_grams(hashes, size)[_extended(places, piece, size)] >> np.uint64(CUT_BITS))
+                waiting += len(codes[-1])
+                if waiting > MOST_HASHES:
+                    yield counted(codes)
+                    codes, waiting = codes[:1], 0
+        yield counted(codes)
+
+    codes = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "code long, count long")
+    frequent = codes.groupBy("code").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    return filter_bits(frequent.select(F.shiftleft("code", CUT_BITS).alias("hash")), "hash")
 
 
 class _PhraseCounter:
-    """The phrases of one length in one task, and the words they are made of."""
+    """The phrases of one task that may be frequent, and the words they are made of."""
 
-    def __init__(self, size: int) -> None:
-        self._size = size
+    def __init__(self, filters: list[np.ndarray]) -> None:
+        self._filters = filters
         self._forget()
 
     def _forget(self) -> None:
-        self._trie = PhraseTrie(max(1, self._size - 1))
+        self._tries = [PhraseTrie(max(1, size - 1)) for size in range(1, len(self._filters) + 1)]
         self._words: dict[bytes, int] = {}
-        self._hashes: list[np.ndarray] = []
         self._langs: dict[str, int] = {}
-
-    def count(self, langs: list[str], data: np.ndarray, offsets: np.ndarray, known: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-        """Count the phrases of some texts, handing over runs when memory is full.
-
-        `known` is the filter of phrases that are one word shorter.
-        """
-        size = self._size
-        hashes, start, bounds = hash_words(data, offsets, BREAKS)
-        if len(start) < size:
-            return
-        text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
-        piece = np.cumsum(PIECE_END[data])[start] + text
-        at = np.arange(len(start) - size + 1)
-        at = at[piece[at] == piece[at + size - 1]]
-        if known is not None:
-            shorter = in_filter(known, hash_ngrams(hashes, bounds, size - 1))
-            at = at[shorter[at] & shorter[at + 1]]
-        for own in (at[k : k + MOST_PLACES] for k in range(0, len(at), MOST_PLACES)):
-            first, last = own[0], own[-1] + size
-            place = own[:, None] + np.arange(size) - first
-            used = np.zeros(last - first, bool)
-            used[place] = True
-            here = first + np.flatnonzero(used)
-            number = np.zeros(last - first, np.int64)
-            number[used] = self._numbers(data, start[here], offsets[text[here] + 1], hashes[here])
-            lang = np.array([self._langs.setdefault(name, len(self._langs)) for name in langs], np.int64)[text[own]]
-            words = number[place]
-            rest = words[:, -1]
-            for k in range(2, size):
-                rest = rest + (words[:, -k] << (WORD_BITS * (k - 1)))
-            self._trie.add(lang if size == 1 else (lang << WORD_BITS) + words[:, 0], rest)
+        self._totals: Counter[str] = Counter()
+
+    def count(self, langs: list[str], data: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Count the phrases of some texts, handing over runs when memory is full."""
+        hashes, start, text, piece = _read_words(data, offsets)
+        for lang, words in zip(langs, np.bincount(text, minlength=len(langs)).tolist()):
+            self._totals[lang] += words
+        places = _frequent_places(hashes, piece, self._filters)
+        for first in range(0, len(start), MOST_WORDS):
+            last = first + MOST_WORDS
+            here = first + np.flatnonzero(places[0][first : last + len(places) - 1])
+            number = np.zeros(last + len(places) - first, np.int64)
+            number[here - first] = self._numbers(data, start[here], offsets[text[here] + 1])
+            lang_of = np.array([self._langs.setdefault(name, len(self._langs)) for name in langs], np.int64)
+            for size, (trie, flags) in enumerate(zip(self._tries, places), 1):
+                at = np.flatnonzero(flags[first:last])
+                lang = lang_of[text[first + at]]
+                rest = number[at + size - 1]
+                for k in range(2, size):
+                    rest = rest + (number[at + size - k] << (WORD_BITS * (k - 1)))
+                trie.add(lang if size == 1 else (lang << WORD_BITS) + number[at], rest)
             yield from self.runs()
 
-    def _numbers(self, data: np.ndarray, start: np.ndarray, text_end: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def _numbers(self, data: np.ndarray, start: np.ndarray, text_end: np.ndarray) -> np.ndarray:
         """The number of each word, equal for words that are equal in lower case."""
         breaks = np.append(np.flatnonzero(BREAKS[data]), len(data))
         length = np.minimum(breaks[np.searchsorted(breaks, start)], text_end) - start
@@ -92,93 +144,90 @@ class _PhraseCounter:
         letters = LOWER_CASE[data[np.repeat(start - ends[:-1], length) + np.arange(ends[-1])]]
         buffers = [None, pa.py_buffer(ends), pa.py_buffer(letters)]
         coded = pa.Array.from_buffers(pa.large_binary(), len(start), buffers).dictionary_encode()
-        code = coded.indices.to_numpy()
-        example = np.empty(len(coded.dictionary), np.int64)
-        example[code] = np.arange(len(code))
-        before = len(self._words)
         own = np.array([self._words.setdefault(w, len(self._words)) for w in coded.dictionary.to_pylist()], np.int64)
-        self._hashes.append(hashes[example[own >= before]])
-        return own[code]
+        return own[coded.indices.to_numpy()]
 
     def runs(self, everything: bool = False) -> Iterator[pa.RecordBatch]:
-        """Hand over subtrees as sorted runs if memory is full, or all of them."""
+        """Hand over the largest subtrees as sorted runs if memory is full, or all of them."""
         everything = everything or len(self._words) > (1 << WORD_BITS) // 2
-        if not everything and self._trie.entries <= MOST_ENTRIES:
+        if not everything and sum(t.entries for t in self._tries) <= MOST_ENTRIES:
             return
-        heads, rests, counts = [], [], []
-        waiting = 0
-        letters, hashes = pa.array(list(self._words), pa.binary()), np.concatenate([np.zeros(0, np.uint64), *self._hashes])
-        for head, rest, count in self._trie.take_largest(0 if everything else MOST_ENTRIES // 2):
-            heads.append(np.full(len(rest), head))
-            rests.append(rest)
-            counts.append(count)
-            waiting += len(rest)
-            if waiting > 100_000:
-                yield self._run(letters, hashes, *map(np.concatenate, (heads, rests, counts)))
-                heads, rests, counts, waiting = [], [], [], 0
-        if waiting:
-            yield self._run(letters, hashes, *map(np.concatenate, (heads, rests, counts)))
+        letters = pa.array(list(self._words), pa.binary())
+        for size, trie in enumerate(self._tries, 1):
+            parts = [(np.full(len(rest), head), rest, count) for head, rest, count in trie.take_largest(0 if everything else trie.entries // 2)]
+            if parts:
+                yield self._run(size, letters, *map(np.concatenate, zip(*parts)))
         if everything:
+            yield self._all_words()
             self._forget()
 
-    def _run(self, letters: pa.Array, hashes: np.ndarray, heads: np.ndarray, rests: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        size, mask = self._size, (1 << WORD_BITS) - 1
+    def _all_words(self) -> pa.RecordBatch:
+        """How many words each language has, as the count of the phrase of no words."""
+        count = len(self._totals)
+        columns = [list(self._totals), [0] * count, [b""] * count, [b""] * count, list(self._totals.values())]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _KINDS)], _NAMES)
+
+    def _run(self, size: int, letters: pa.Array, heads: np.ndarray, rests: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        mask = (1 << WORD_BITS) - 1
         words = [(rests >> (WORD_BITS * k)) & mask for k in reversed(range(max(1, size - 1)))]
         lang = heads
         if size > 1:
             words, lang = [heads & mask, *words], heads >> WORD_BITS
-        phrase = pc.binary_join_element_wise(*(letters.take(pa.array(w)) for w in words), b" ")
-        hashed = hashes[np.stack(words, axis=1)]
+        spelt = [letters.take(pa.array(w)) for w in words]
         # Two words, or the only one, are a phrase's beginning.
-        whole, beginning = (hash_ngrams(hashed[:, :k].reshape(-1), np.zeros(0), k)[::k].view(np.int64) for k in (size, min(2, size)))
         table = pa.RecordBatch.from_arrays(
-            [pa.array(list(self._langs)).take(pa.array(lang)), pa.array(beginning), pa.array(whole), phrase, pa.array(counts)],
-            ["lang", "beginning", "hash", "phrase", "count"],
+            [
+                pa.array(list(self._langs)).take(pa.array(lang)),
+                pa.array(np.full(len(lang), size, np.int32)),
+                pc.binary_join_element_wise(*spelt[:2], b" "),
+                pc.binary_join_element_wise(*spelt, b" "),
+                pa.array(counts),
+            ],
+            _NAMES,
         )
         return table.take(pc.sort_indices(table, [("beginning", "ascending"), ("phrase", "ascending")]))
 
 
-def count_phrases(docs: DataFrame, size: int, shorter: DataFrame | None) -> DataFrame:
-    """Return (lang, phrase, hash, count) of all phrases of `size` words whose parts are in `shorter` (column hash)."""
-    known = docs.sparkSession.sparkContext.broadcast(None if shorter is None else filter_bits(shorter, "hash"))
+_NAMES = [c.split()[0] for c in _RUN.split(", ")]
+_KINDS = [pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.int64()]
+
+
+def count_phrases(docs: DataFrame, filters: list[np.ndarray]) -> DataFrame:
+    """Return (lang, size, phrase, count) of all phrases that pass the filter of their size.
+
+    The phrase of size 0 counts all words of a language.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _PhraseCounter(size)
+        counter = _PhraseCounter(known.value)
         for batch in batches:
             langs = batch.column(0).to_pylist()
             for first, data, offsets in text_bytes(batch.column(1)):
-                yield from counter.count(langs[first : first + len(offsets) - 1], data, offsets, known.value)
+                yield from counter.count(langs[first : first + len(offsets) - 1], data, offsets)
         yield from counter.runs(everything=True)
 
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
     # A common beginning is spread over several partitions; equal phrases still meet.
-    runs = texts.mapInArrow(run, _RUN).withColumn("part", F.pmod("hash", F.lit(PARTS))).repartition("lang", "beginning", "part")
-    merged = runs.groupBy("lang", "beginning", "part", "phrase", "hash").agg(F.sum("count").alias("count"))
-    return merged.select("lang", F.col("phrase").cast("string").alias("phrase"), "hash", "count")
-
-
-def _parts(first: int, longest: int, shrink: int) -> list[tuple[int, int]]:
-    """(start, size) of all runs of `first` to `longest` - `shrink` words in a phrase of `longest`."""
-    return [(start, size) for size in range(first, longest - shrink + 1) for start in range(1, longest - size + 2)]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    runs = texts.mapInArrow(run, _RUN).withColumn("part", part).repartition("lang", "beginning", "part")
+    merged = runs.groupBy("lang", "beginning", "part", "size", "phrase").agg(F.sum("count").alias("count"))
+    return merged.select("lang", "size", F.col("phrase").cast("string").alias("phrase"), "count")
 
 
-def _words(phrase: str, start: int, size: int) -> F.Column:
+def _words(phrase: str, start: Column, size: Column) -> Column:
     return F.array_join(F.slice(F.split(phrase, " "), start, size), " ")
 
 
-def score_phrases(counts: list[DataFrame]) -> DataFrame:
-    """Return (lang, phrase, a, l, r, score) of frequent phrases of two words or more at their weakest cut.
+def score_phrases(counts: DataFrame) -> DataFrame:
+    """Return (lang, phrase, a, l, r, score) of phrases of two words or more at their weakest cut.
 
-    `counts` holds (lang, phrase, count) for one word, two words and so on.
+    `counts` holds (lang, size, phrase, count) of all frequent phrases.
     """
-    parts = counts[0].select("lang", "phrase", "count")
-    for longer in counts[1:-1]:
-        parts = parts.unionByName(longer.select("lang", "phrase", "count"))
-    cuts = None
-    for size, table in enumerate(counts[1:], 2):
-        at = [F.struct(F.lit(k).alias("cut"), _words("phrase", 1, k).alias("head"), _words("phrase", k + 1, size).alias("tail")) for k in range(1, size)]
-        own = table.select("lang", "phrase", F.col("count").alias("a"), F.inline(F.array(*at)))
-        cuts = own if cuts is None else cuts.unionByName(own)
+    cut = F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut")
+    cuts = counts.where("size > 1").select("lang", "phrase", "size", F.col("count").alias("a"), cut)
+    cuts = cuts.withColumns({"head": _words("phrase", F.lit(1), F.col("cut")), "tail": _words("phrase", F.col("cut") + 1, F.col("size"))})
+    parts = counts.where("size > 0")
     head = parts.select("lang", F.col("phrase").alias("head"), F.col("count").alias("l"))
     tail = parts.select("lang", F.col("phrase").alias("tail"), F.col("count").alias("r"))
     # Decimals, for the product may pass 64 bits.
@@ -188,20 +237,19 @@ def score_phrases(counts: list[DataFrame]) -> DataFrame:
     return scored.groupBy("lang", "phrase", "a").agg(weakest).select("lang", "phrase", "a", "w.l", "w.r", "w.score")
 
 
-def _covered(counts: list[DataFrame]) -> DataFrame:
+def _covered(counts: DataFrame) -> DataFrame:
     """(lang, phrase, longer): the count of the most frequent longer phrase that holds a phrase of two words or more."""
-    inner = None
-    for size, table in enumerate(counts[2:], 3):
-        held = F.explode(F.array(*(_words("phrase", start, n) for start, n in _parts(2, size, 1)))).alias("phrase")
-        own = table.select("lang", held, "count")
-        inner = own if inner is None else inner.unionByName(own)
-    return inner.groupBy("lang", "phrase").agg(F.max("count").alias("longer"))
+    size = F.explode(F.sequence(F.lit(2), F.col("size") - 1)).alias("inner")
+    inner = counts.where("size > 2").select("lang", "phrase", "size", "count", size)
+    inner = inner.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("inner") + 1)))
+    held = inner.select("lang", _words("phrase", F.col("start"), F.col("inner")).alias("phrase"), "count")
+    return held.groupBy("lang", "phrase").agg(F.max("count").alias("longer"))
 
 
 def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, covered_percent: int = 80, top: int = 2000) -> DataFrame:
     """Return the `top` phrases of each language: lang, rank, phrase, a, l, r, n and score.
 
-    `docs` has lang and text.  A phrase has 2 to `longest` (3 or 4) words in one
+    `docs` has lang and text.  A phrase has 2 to `longest` (at most 4) words in one
     piece of a text and occurs at least `least` times (a).  Its score compares
     that with the counts of its two parts (l, r) at the cut where it is lowest.
     Phrases that mostly occur inside a longer one are left out.  n counts all
@@ -209,10 +257,10 @@ def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, covered_per
     `und`; null and empty texts add nothing; repeated rows count each time.
     """
     scratch = Scratch(docs.sparkSession, "phrases")
-    words = scratch.write(count_phrases(docs, 1, None))
-    counts = [words.where(F.col("count") >= least)]
-    for size in range(2, longest + 1):
-        counts.append(scratch.write(count_phrases(docs, size, counts[-1]).where(F.col("count") >= least)))
+    filters: list[np.ndarray] = []
+    while len(filters) < longest:
+        filters.append(frequent_filter(docs, filters, least))
+    counts = scratch.write(count_phrases(docs, filters).where((F.col("count") >= least) | (F.col("size") == 0)))
     scored = score_phrases(counts).join(_covered(counts), ["lang", "phrase"], "left")
     scored = scored.where(F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * covered_percent))
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
@@ -220,5 +268,5 @@ def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, covered_per
     group = F.pmod(F.xxhash64("phrase"), F.lit(RANK_GROUPS))
     near = scored.withColumn("group", group).withColumn("place", F.row_number().over(Window.partitionBy("lang", "group").orderBy(*order))).where(F.col("place") <= top)
     ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
-    totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
+    totals = counts.where("size = 0").select("lang", F.col("count").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")

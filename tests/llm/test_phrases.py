@@ -35,7 +35,7 @@ def plain_phrases(docs, least, covered_percent, top):
 def test_phrases_match_a_plain_count(spark, monkeypatch, entries, burst):
     """Also with memory for a few phrases only, so that subtrees burst and are handed over early."""
     monkeypatch.setattr(phrases, "MOST_ENTRIES", entries)
-    monkeypatch.setattr(phrases, "MOST_PLACES", 100)
+    monkeypatch.setattr(phrases, "MOST_WORDS", 100)
     monkeypatch.setattr(phrase_trie, "BURST", burst)
     rng = random.Random(12)
     words = ["Größe", "a", "b", "the", "The", "of", "x" * 200, "x" * 199 + "y", "中文", "new", "york", "-", "3"]
