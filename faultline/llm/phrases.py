@@ -30,20 +30,20 @@ PIECE_END = separators((0x0A, 0x0D), *((b, b) for b in b".,;:!?"))
 BREAKS = PIECE_END | separators((0x20, 0x20), (0x09, 0x09))
 UNKNOWN_LANGUAGE = "und"
 
-#: Phrases in one task's memory, about 150 bytes each.
-MOST_ENTRIES = 500_000
+#: Phrases in one task's memory, about 100 bytes each.
+MOST_ENTRIES = 1_500_000
 #: Words handled at a time, so that they never outgrow the word numbers.
 MOST_WORDS = 1 << (WORD_BITS - 3)
 #: Hashes in one task's memory before they are counted and handed over.
 MOST_HASHES = 4_000_000
 #: So many bits of a hash are left out where hashes are counted.
 CUT_BITS = 24
-#: The runs of one beginning are dealt out to so many places.
+#: Phrases with one beginning are merged in so many places.
 PARTS = 16
 #: Phrases of a language are first ranked in so many groups.
 RANK_GROUPS = 64
 
-_RUN = "lang string, size int, beginning binary, phrase binary, count long"
+_RUN = "lang string, phrase binary, count long"
 
 
 def _read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -163,9 +163,8 @@ class _PhraseCounter:
 
     def _all_words(self) -> pa.RecordBatch:
         """How many words each language has, as the count of the phrase of no words."""
-        count = len(self._totals)
-        columns = [list(self._totals), [0] * count, [b""] * count, [b""] * count, list(self._totals.values())]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _KINDS)], _NAMES)
+        columns = [pa.array(self._totals.keys(), pa.string()), pa.array([b""] * len(self._totals)), pa.array(self._totals.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, _NAMES)
 
     def _run(self, size: int, letters: pa.Array, heads: np.ndarray, rests: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         mask = (1 << WORD_BITS) - 1
@@ -173,23 +172,12 @@ class _PhraseCounter:
         lang = heads
         if size > 1:
             words, lang = [heads & mask, *words], heads >> WORD_BITS
-        spelt = [letters.take(pa.array(w)) for w in words]
-        # Two words, or the only one, are a phrase's beginning.
-        table = pa.RecordBatch.from_arrays(
-            [
-                pa.array(list(self._langs)).take(pa.array(lang)),
-                pa.array(np.full(len(lang), size, np.int32)),
-                pc.binary_join_element_wise(*spelt[:2], b" "),
-                pc.binary_join_element_wise(*spelt, b" "),
-                pa.array(counts),
-            ],
-            _NAMES,
-        )
-        return table.take(pc.sort_indices(table, [("beginning", "ascending"), ("phrase", "ascending")]))
+        phrase = pc.binary_join_element_wise(*(letters.take(pa.array(w)) for w in words), b" ")
+        run = pa.RecordBatch.from_arrays([pa.array(list(self._langs)).take(pa.array(lang)), phrase, pa.array(counts)], _NAMES)
+        return run.take(pc.sort_indices(phrase))
 
 
 _NAMES = [c.split()[0] for c in _RUN.split(", ")]
-_KINDS = [pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.int64()]
 
 
 def count_phrases(docs: DataFrame, filters: list[np.ndarray]) -> DataFrame:
@@ -208,11 +196,12 @@ def count_phrases(docs: DataFrame, filters: list[np.ndarray]) -> DataFrame:
         yield from counter.runs(everything=True)
 
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
-    # A common beginning is spread over several partitions; equal phrases still meet.
-    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
-    runs = texts.mapInArrow(run, _RUN).withColumn("part", part).repartition("lang", "beginning", "part")
-    merged = runs.groupBy("lang", "beginning", "part", "size", "phrase").agg(F.sum("count").alias("count"))
-    return merged.select("lang", "size", F.col("phrase").cast("string").alias("phrase"), "count")
+    runs = texts.mapInArrow(run, _RUN).withColumn("phrase", F.col("phrase").cast("string"))
+    # A phrase goes where its first two words lead; a common beginning is spread over PARTS places.
+    place = F.hash("lang", F.substring_index("phrase", " ", 2)).cast("long") * PARTS + F.pmod(F.hash("phrase"), F.lit(PARTS))
+    merged = runs.withColumn("place", place).repartition("place").groupBy("place", "lang", "phrase").agg(F.sum("count").alias("count"))
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return merged.select("lang", size.alias("size"), "phrase", "count")
 
 
 def _words(phrase: str, start: Column, size: Column) -> Column:
