@@ -41,6 +41,7 @@ class FittedTrees:
     """All trees in flat arrays: a row goes to child[node, 1] where its feature exceeds the cut.
 
     A leaf is its own child, so walking `depth` steps from a root ends in a leaf.
+    `sums` has a row per node: gradient, curvature and stored rows that reached it.
     """
 
     base: float
@@ -50,6 +51,7 @@ class FittedTrees:
     cut: np.ndarray
     child: np.ndarray
     value: np.ndarray
+    sums: np.ndarray
 
     def margins(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """Log odds of each row after every round; the array is reused between rounds."""
@@ -118,7 +120,7 @@ def _best_split(hist: np.ndarray, preset: BoostedTrees) -> tuple[float, int, int
 
 
 def _grow(codes: np.ndarray, stats: np.ndarray, bins: int, preset: BoostedTrees):
-    """One tree as [feature, bin, left, right, value] nodes (bin -1 in leaves), and the rows of each leaf."""
+    """One tree as [feature, bin, left, right, value, sums] nodes (bin -1 in leaves), and the rows of each leaf."""
     nodes: list[list] = []
     leaves: dict[int, np.ndarray] = {}
     waiting: list[tuple] = []
@@ -127,7 +129,7 @@ def _grow(codes: np.ndarray, stats: np.ndarray, bins: int, preset: BoostedTrees)
         gradient, curvature, count = hist[:, 0].sum(axis=1)
         at = len(nodes)
         value = -preset.learning_rate * _penalised(gradient, preset) / (max(curvature, 0.0) + preset.l2)
-        nodes.append([0, -1, at, at, value])
+        nodes.append([0, -1, at, at, value, (gradient, curvature, count)])
         leaves[at] = rows
         if depth < preset.max_depth and count >= 2 * preset.min_rows_per_leaf:
             gain, feature, cut = _best_split(hist, preset)
@@ -175,8 +177,8 @@ def fit(preset: BoostedTrees, x: np.ndarray, y: np.ndarray, copies: np.ndarray)
             margin[rows] += nodes[at][4]
         start = len(trees)
         roots.append(start)
-        for feature, cut, left, right, value in nodes:
+        for feature, cut, left, right, value, sums in nodes:
             feature = int(usable[feature])
-            trees.append((feature, cuts[feature][cut] if cut >= 0 else np.inf, left + start, right + start, value))
-    feature, cut, left, right, value = (np.array(column) for column in zip(*trees))
-    return FittedTrees(base, preset.max_depth, np.array(roots), feature, cut, np.stack([left, right], axis=1), value)
+            trees.append((feature, cuts[feature][cut] if cut >= 0 else np.inf, left + start, right + start, value, sums))
+    feature, cut, left, right, value, sums = (np.array(column) for column in zip(*trees))
+    return FittedTrees(base, preset.max_depth, np.array(roots), feature, cut, np.stack([left, right], axis=1), value, sums)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The two tuning grids: step 0.01 (0.01..0.89) and step 0.005 (0.01..0.895).
@@ -211,10 +211,33 @@ def blend_scores(df: DataFrame, score_cols: Sequence[str], weights: Sequence[flo
     return df.withColumn(out_col, expr)
 
 
-def grid_frame(spark: SparkSession, steps: Sequence[float] = GRID_STEPS) -> DataFrame:
-    """The tuning grids as a small table (step, i, threshold)."""
-    rows = [(float(s), i, t) for s in steps for i, t in enumerate(threshold_grid(s))]
-    return spark.createDataFrame(rows, "step double, i int, threshold double")
+def blend_sweep(scored: DataFrame, tenths: Sequence[int], step: float = 0.005, first: str = "a", second: str = "b", label_col: str = "label") -> DataFrame:
+    """The best threshold of every blend weight in one pass: (tenth, f1, threshold), weights without positive F1 left out.
+
+    A blend is weight x first + (1 - weight) x second, with weight = tenth / 10.
+    Scores are counted per weight and bucket between grid points first.
+    """
+    points = threshold_grid(step)
+    blends = [F.struct(F.lit(t).alias("tenth"), (F.lit(t / 10) * F.col(first) + F.lit(1 - t / 10) * F.col(second)).alias("_s")) for t in tenths]
+    rows = scored.select(F.col(label_col).alias("_y"), F.inline(F.array(*blends)))
+    bucketed = Bucketizer(splits=[float("-inf"), *points, float("inf")], inputCol="_s", outputCol="_b").transform(rows)
+    counts = bucketed.groupBy("tenth", F.col("_b").cast("int").alias("b")).agg(
+        F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg")
+    )
+    # Bucket b holds the scores that reach the first b grid points.
+    reached = counts.where("b > 0").select("tenth", "pos", "neg", F.explode(F.sequence(F.lit(0), F.col("b") - 1)).alias("i"))
+    sums = reached.groupBy("tenth", "i").agg(F.sum("pos").alias("tp"), F.sum("neg").alias("fp"))
+    positives = counts.groupBy("tenth").agg(F.sum("pos").alias("positives"))
+    f1 = _f1(F.col("tp"), F.col("fp"), F.col("positives") - F.col("tp"))
+    graded = sums.join(positives, "tenth").select("tenth", F.struct(f1.alias("f1"), (-F.col("i")).alias("i")).alias("graded"))
+    best = graded.groupBy("tenth").agg(F.max("graded").alias("best")).where("best.f1 > 0")
+    return best.select("tenth", "best.f1", F.get(F.array(*map(F.lit, points)), -F.col("best.i")).alias("threshold"))
+
+
+def log_loss(scored: DataFrame, score_col: str = "score", label_col: str = "label") -> float:
+    """Mean log loss of probabilities, which are kept 1e-15 away from 0 and 1."""
+    p = F.least(F.greatest(F.col(score_col), F.lit(1e-15)), F.lit(1 - 1e-15))
+    return scored.agg(F.avg(-F.ln(F.when(F.col(label_col) == 1, p).otherwise(1 - p)))).first()[0]
 
 
 def flip_same_date(scored: DataFrame, threshold: float, margin: float = 0.5, date_col: str = "Date", score_col: str = "probability") -> DataFrame:

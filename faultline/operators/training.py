@@ -13,12 +13,14 @@ sees all of them.  Fits are shared by the jobs of a Spark application.
 from __future__ import annotations
 
 import pickle
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators.boosting import BoostedTrees, FittedTrees, fit, sigmoid
@@ -68,6 +70,13 @@ def fit_models(
     return [fitted[job] for job in jobs]
 
 
+def timed_fit(frame: DataFrame, preset: BoostedTrees, max_rows: int = MAX_FIT_ROWS) -> tuple[FittedTrees, float]:
+    """Fit a preset to all rows of a stored frame anew; the model and the seconds it took."""
+    start = time.perf_counter()
+    fitted = _fit_in_tasks(frame, [(preset, None)], max_rows)
+    return fitted[preset, None], time.perf_counter() - start
+
+
 def _fit_in_tasks(frame: DataFrame, jobs: list[tuple[BoostedTrees, int | None]], max_rows: int) -> dict:
     fold = F.col("fold") if "fold" in frame.columns else F.lit(None).cast("int").alias("fold")
     rows = frame.select("label", fold, "features").withColumn("draw", F.xxhash64(F.lit(42), "label", "fold", "features"))
@@ -150,6 +159,17 @@ def cross_validate(
     return CrossValidated(remember(frame.sparkSession, key, score), per_fold, k), models[k * len(presets) :]
 
 
+def member_scores(frame: DataFrame, fold_models: Sequence[Sequence[FittedTrees]], names: Sequence[str]) -> DataFrame:
+    """Out-of-fold probability of every member of a blend, in a column of its own."""
+    parts = []
+    for fold, models in enumerate(fold_models):
+        part = frame.where(F.col("fold") == fold)
+        for name, model in zip(names, models):
+            part = probability(model, part, name)
+        parts.append(part.drop("features"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def logloss_curve(model: FittedTrees, holdout: DataFrame) -> list[float]:
     """Unweighted held-out log loss after each boosting round (no early stopping)."""
 
@@ -169,3 +189,28 @@ def logloss_curve(model: FittedTrees, holdout: DataFrame) -> list[float]:
 def split_counts(model: FittedTrees, feature_names: Sequence[str]) -> list[tuple[str, int]]:
     """Number of internal nodes splitting on each feature, over all trees."""
     return list(zip(feature_names, model.split_counts(len(feature_names))))
+
+
+NODE_SCHEMA = (
+    "tree int, node int, left_node int, right_node int, feature string, threshold double, "
+    "rows bigint, grad double, hess double, value double, base double"
+)
+
+
+def node_table(spark: SparkSession, model: FittedTrees, feature_names: Sequence[str]) -> DataFrame:
+    """A fitted model as one row per tree node, numbered from its tree's root (0).
+
+    Rows with feature <= threshold go to left_node.  rows, grad and hess sum up
+    the stored rows that reached the node while it was fitted, their gradients
+    and curvatures.  A row's log odds are base and the values of its leaves.
+    """
+    last = np.append(model.roots[1:], len(model.value))
+    rows = []
+    for tree, (root, end) in enumerate(zip(model.roots.tolist(), last.tolist()), 1):
+        for at in range(root, end):
+            left, right = model.child[at].tolist()
+            gradient, curvature, count = model.sums[at].tolist()
+            split = (left - root, right - root, feature_names[model.feature[at]], float(model.cut[at]), None)
+            links = split if left != at else (None, None, None, None, float(model.value[at]))
+            rows.append((tree, at - root, *links[:4], round(count), gradient, curvature, links[4], model.base))
+    return spark.createDataFrame(rows, NODE_SCHEMA)

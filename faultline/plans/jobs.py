@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from faultline.functions.columns import SENSORS, valid_target
 from faultline.operators import daily as daily_ops
 from faultline.operators import features as feat
-from faultline.operators import profiles, sketches
+from faultline.operators import drift, profiles, sketches, trailing_spread
 from faultline.operators.folds import class_weights as add_class_weights
 from faultline.operators.folds import stratified_folds as assign_stratified_folds
 from faultline.plans import matrices
@@ -196,6 +196,11 @@ def date_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_ops.date_sequence(_pooled(spark, base_dir))
 
 
+def trailing_reading_std(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: readings with an X3 (X4) value in the seven calendar days before, and the deviation of their logs."""
+    return trailing_spread.trailing_reading_std(_pooled(spark, base_dir))
+
+
 # ---- profiles --------------------------------------------------------------
 
 
@@ -279,6 +284,11 @@ def submission_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.submission_alignment(read_table(spark, base_dir, TEST), read_table(spark, base_dir, TEMPLATE))
 
 
+def sensor_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor and for the date: how far test readings are distributed unlike training readings."""
+    return drift.compare_distributions(read_table(spark, base_dir, TRAIN), read_table(spark, base_dir, TEST), [*SENSORS, "Date"])
+
+
 # ---- sketches --------------------------------------------------------------
 
 

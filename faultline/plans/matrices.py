@@ -26,7 +26,7 @@ from faultline.session import materialise
 DAILY_MODEL_COLUMNS = [
     "d_X3_max", "d_X4_max", "d_X3_mean", "d_X4_mean",
     "d_X3_std", "d_X4_std", "d_X1_std", "d_X2_std",
-    *[f"r{n}_{s}_{a}" for n in (3, 7, 14) for s in ("X3", "X4") for a in ("max", "mean")],
+    *[f"r{n}_{s}_{a}" for n in (3, 7, 14) for a in ("max", "mean") for s in ("X3", "X4")],
     "r3_X3_std", "r3_X4_std", "r7_X3_std", "r7_X4_std",
     "X3_spike_ratio", "X4_spike_ratio",
     "X3_dev_from_daily_mean", "X4_dev_from_daily_mean",

@@ -10,19 +10,41 @@ session pays for each distinct fit once.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.columns import epoch_ms_to_ts
 from faultline.operators import isolation, metrics
-from faultline.operators.training import V1, fit_models, logloss_curve, mean_probability, probability, training_frame
-from faultline.operators.features import SINGLE_MODEL_FEATURES
+from faultline.operators.calibration import calibration_table, fit_calibration
+from faultline.operators.daily import pool_readings
+from faultline.operators.features import LOGS, SINGLE_MODEL_FEATURES
+from faultline.operators.folds import assign_folds
+from faultline.operators.grading import grade_submission
+from faultline.operators.trailing_spread import trailing_reading_std
+from faultline.operators.training import (
+    NODE_SCHEMA,
+    V1,
+    cross_validate,
+    fit_models,
+    logloss_curve,
+    mean_probability,
+    member_scores,
+    node_table,
+    probability,
+    timed_fit,
+    training_frame,
+)
 from faultline.plans import scoring
 from faultline.plans.matrices import single_matrix
-from faultline.session import materialise, output_dir
-from faultline.operators.daily import pool_readings
-from faultline.sources.readings import TEST, TRAIN, all_train_rows, load_test, load_train, read_table
+from faultline.session import materialise, output_dir, stable_path
+from faultline.sources.readings import HOLDOUT, TEST, TRAIN, all_train_rows, load_test, load_train, read_table
+from faultline.sources.submission import read_csv
+
+log = logging.getLogger(__name__)
+
+ADDED_SPREAD = ["std7_X3", "std7_X4"]
 
 
 def _raw(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -77,6 +99,104 @@ def out_of_fold_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv.scores.select("ID", F.col("fold").cast("int"), F.col("label").cast("int"), "score").dropDuplicates(["ID"])
 
 
+def calibrated_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Anomaly probability of each test reading, corrected for the class weight that inflates scores.
+
+    The correction is learnt from out-of-fold scores.  Its table of steps is
+    written under the checkpoint folder, and the log loss before and after is logged.
+    """
+    data, _, refits = _single(spark, base_dir)
+    scores = materialise(out_of_fold_scores(spark, base_dir))
+    calibration = fit_calibration(scores)
+    calibrated = calibration.apply(scores)
+    calibration_table(calibrated).write.mode("overwrite").parquet(f"{output_dir(spark, 'calibrated_scoring', base_dir)}/calibration")
+    log.info("out-of-fold log loss: %.5f, calibrated %.5f", metrics.log_loss(scores), metrics.log_loss(calibrated, "probability"))
+    return calibration.apply(probability(refits[0], data.test, "score")).select("ID", "score", "probability")
+
+
+def submission_f1(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score held-out readings with the single model, write the submission, and grade the file as read back.
+
+    Their labels are read for grading only.
+    """
+    labelled = read_table(spark, base_dir, HOLDOUT)
+    out = output_dir(spark, "submission_f1", base_dir)
+    scoring.run(spark, read_table(spark, base_dir, TRAIN), labelled.drop("target"), scoring.SINGLE, output_path=out)
+    return grade_submission(read_csv(spark, out), labelled)
+
+
+def boosted_tree_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The single model fitted to all labelled readings as a table of tree nodes, also written under the checkpoint folder.
+
+    Each tree's root counts the labelled rows, or those of the sample where a
+    fit has more different rows than it may see.
+    """
+    data = scoring.single_training_set(read_table(spark, base_dir, TRAIN), None, scoring.SINGLE.folds, scoring.SINGLE.seed)
+    model = fit_models(data.train, [(scoring.SINGLE.members[0], None)])[0]
+    path = f"{output_dir(spark, 'boosted_tree_export', base_dir)}/nodes"
+    node_table(spark, model, data.features).write.mode("overwrite").parquet(path)
+    return spark.read.schema(NODE_SCHEMA).parquet(path)
+
+
+def extra_feature_gain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Out-of-fold F1 of the single model without and with the isolation score and the seven-day sensor spread.
+
+    Both feature sets use the same folds; added_splits counts the splits that
+    the five fold models make on added features.
+    """
+    plan = scoring.SINGLE
+    _, base, _ = _single(spark, base_dir)
+    pooled = pool_readings(all_train_rows(spark, base_dir), load_test(spark, base_dir))
+    spread = materialise(trailing_reading_std(pooled).select("day", *ADDED_SPREAD))
+    folded = assign_folds(load_train(spark, base_dir).rows, k=plan.folds, seed=plan.seed)
+    matrix = single_matrix(folded.withColumn("day", F.to_date("Date")), extra=("fold", "day"))
+    scored = isolation.score(matrix, isolation.fit(pooled, LOGS))
+    features = [*SINGLE_MODEL_FEATURES, "iso_score", *ADDED_SPREAD]
+    frame = training_frame(scored.join(spread, "day", "left").fillna(0, subset=ADDED_SPREAD), features)
+    extended, _ = cross_validate(frame, plan.members, plan.folds, refit=False)
+
+    rows = []
+    for name, cv, width in (("base", base, len(SINGLE_MODEL_FEATURES)), ("extended", extended, len(features))):
+        threshold, f1 = metrics.tune_threshold(cv.scores, plan.step)
+        added = sum(sum(model.split_counts(width)[len(SINGLE_MODEL_FEATURES) :]) for (model,) in cv.fold_models)
+        rows.append((name, width, threshold, f1, added))
+    return spark.createDataFrame(rows, "feature_set string, features int, threshold double, f1 double, added_splits bigint")
+
+
+def blend_weight_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best threshold and out-of-fold F1 for each weight of member A in the blend; the best weight is marked.
+
+    On equal F1 the weight nearest one half is chosen, then the lower one.
+    """
+    data, cv, _ = _ensemble(spark, base_dir)
+    scores = member_scores(data.train, cv.fold_models, ["a", "b"])
+    best = {r["tenth"]: (r["threshold"], r["f1"]) for r in metrics.blend_sweep(scores, range(11), scoring.ENSEMBLE.step).collect()}
+    found = [(tenth, *best.get(tenth, (metrics.FALLBACK_THRESHOLD, 0.0))) for tenth in range(11)]
+    chosen = min(found, key=lambda r: (-r[2], abs(r[0] - 5), r[0]))
+    rows = [(tenth / 10, threshold, f1, tenth == chosen[0]) for tenth, threshold, f1 in found]
+    return spark.createDataFrame(rows, "weight double, threshold double, f1 double, chosen boolean")
+
+
+def model_fit_timings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds and rounds per second of one fresh fit of each preset to all labelled readings.
+
+    The rows are added to a table under the checkpoint folder that keeps the
+    timings of earlier runs and of other tables.
+    """
+    train, test = _raw(spark, base_dir)
+    single = scoring.single_training_set(train, test, scoring.SINGLE.folds, scoring.SINGLE.seed)
+    ensemble = scoring.ensemble_training_set(train, test, scoring.ENSEMBLE.folds, scoring.ENSEMBLE.seed)
+    rows = []
+    for data, preset in [(single, scoring.SINGLE.members[0]), *((ensemble, m) for m in scoring.ENSEMBLE.members)]:
+        labelled = data.train.count()
+        _, seconds = timed_fit(data.train, preset)
+        rows.append((preset.name, labelled, len(data.features), preset.rounds, seconds, preset.rounds / seconds))
+    timings = spark.createDataFrame(rows, "preset string, rows bigint, features int, rounds int, seconds double, rounds_per_second double")
+    kept = timings.withColumns({"tables": F.lit(base_dir), "measured_at": F.current_timestamp()})
+    kept.write.mode("append").parquet(stable_path(spark, "outputs", "model_fit_timings"))
+    return timings
+
+
 def fold_averaged_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean probability of the five fold models on each test reading."""
     data, cv, _ = _single(spark, base_dir)

@@ -107,18 +107,23 @@ def rows_key(name: str, train_raw: DataFrame, test_raw: DataFrame | None, k: int
 
 
 def single_training_set(train_raw: DataFrame, test_raw: DataFrame | None, k: int = 5, seed: int = 42) -> TrainingSet:
-    """25-feature training rows with folds and, if given, the rows to score; built once per input."""
+    """25-feature training rows with folds and, if given, the rows to score.
 
-    def build() -> TrainingSet:
+    Each side is built once per input, so that jobs that score other rows share the fits.
+    """
+    spark = train_raw.sparkSession
+
+    def build_train() -> tuple[Ingested, DataFrame]:
         ing = ingest_labelled(train_raw)
         folded = assign_folds(ing.rows, k=k, seed=seed)
-        train = training_frame(single_matrix(folded, extra=("fold",)), SINGLE_MODEL_FEATURES)
-        test = None
-        if test_raw is not None:
-            test = training_frame(single_matrix_unlabelled(ingest_unlabelled(test_raw)), SINGLE_MODEL_FEATURES)
-        return TrainingSet(train, test, list(SINGLE_MODEL_FEATURES), ing)
+        return ing, training_frame(single_matrix(folded, extra=("fold",)), SINGLE_MODEL_FEATURES)
+
+    def build_test() -> DataFrame:
+        return training_frame(single_matrix_unlabelled(ingest_unlabelled(test_raw)), SINGLE_MODEL_FEATURES)
 
-    return remember(train_raw.sparkSession, rows_key("single", train_raw, test_raw, k, seed), build)
+    ing, train = remember(spark, rows_key("single", train_raw, None, k, seed), build_train)
+    test = None if test_raw is None else remember(spark, ("single", "to score", file_versions(test_raw)), build_test)
+    return TrainingSet(train, test, list(SINGLE_MODEL_FEATURES), ing)
 
 
 def ensemble_training_set(train_raw: DataFrame, test_raw: DataFrame, k: int = 3, seed: int = 42) -> TrainingSet:

@@ -58,7 +58,7 @@ f AS (SELECT *,
   CAST(year(Date) AS INTEGER) AS year, CAST(month(Date) AS INTEGER) AS month,
   CAST(dayofyear(Date) AS INTEGER) AS dayofyear, CAST(isodow(Date) - 1 AS INTEGER) AS dayofweek
 FROM l),
-j AS (SELECT f.*, t.d_X3_max, t.d_X4_max, t.d_X3_mean, t.d_X4_mean, t.d_X3_std, t.d_X4_std, t.d_X1_std, t.d_X2_std, t.r3_X3_max, t.r3_X3_mean, t.r3_X4_max, t.r3_X4_mean, t.r7_X3_max, t.r7_X3_mean, t.r7_X4_max, t.r7_X4_mean, t.r14_X3_max, t.r14_X3_mean, t.r14_X4_max, t.r14_X4_mean, t.r3_X3_std, t.r3_X4_std, t.r7_X3_std, t.r7_X4_std, t.X3_spike_ratio, t.X4_spike_ratio,
+j AS (SELECT f.*, t.d_X3_max, t.d_X4_max, t.d_X3_mean, t.d_X4_mean, t.d_X3_std, t.d_X4_std, t.d_X1_std, t.d_X2_std, t.r3_X3_max, t.r3_X4_max, t.r3_X3_mean, t.r3_X4_mean, t.r7_X3_max, t.r7_X4_max, t.r7_X3_mean, t.r7_X4_mean, t.r14_X3_max, t.r14_X4_max, t.r14_X3_mean, t.r14_X4_mean, t.r3_X3_std, t.r3_X4_std, t.r7_X3_std, t.r7_X4_std, t.X3_spike_ratio, t.X4_spike_ratio,
              f.log_X3 - t.d_X3_mean AS X3_dev_from_daily_mean, f.log_X4 - t.d_X4_mean AS X4_dev_from_daily_mean,
              t.d_X3_max - f.log_X3 AS X3_dev_from_daily_max, t.d_X4_max - f.log_X4 AS X4_dev_from_daily_max
       FROM f LEFT JOIN trail t ON f.Date = t.Date)
@@ -67,6 +67,6 @@ SELECT ID, label, split, coalesce(X1, 0) AS X1, coalesce(X2, 0) AS X2, coalesce(
        coalesce(total_log_extremity, 0) AS total_log_extremity, coalesce(max_log_extremity, 0) AS max_log_extremity, any_extreme, X4_normal AS X4_is_normal, X3_is_one,
        coalesce(log_X4_minus_X3, 0) AS log_X4_minus_X3, coalesce(log_X1_minus_X2, 0) AS log_X1_minus_X2, coalesce(log_X3_times_X4, 0) AS log_X3_times_X4,
        coalesce(year, 0) AS year, coalesce(month, 0) AS month, coalesce(dayofyear, 0) AS dayofyear, coalesce(dayofweek, 0) AS dayofweek,
-       coalesce(d_X3_max, 0) AS d_X3_max, coalesce(d_X4_max, 0) AS d_X4_max, coalesce(d_X3_mean, 0) AS d_X3_mean, coalesce(d_X4_mean, 0) AS d_X4_mean, coalesce(d_X3_std, 0) AS d_X3_std, coalesce(d_X4_std, 0) AS d_X4_std, coalesce(d_X1_std, 0) AS d_X1_std, coalesce(d_X2_std, 0) AS d_X2_std, coalesce(r3_X3_max, 0) AS r3_X3_max, coalesce(r3_X3_mean, 0) AS r3_X3_mean, coalesce(r3_X4_max, 0) AS r3_X4_max, coalesce(r3_X4_mean, 0) AS r3_X4_mean, coalesce(r7_X3_max, 0) AS r7_X3_max, coalesce(r7_X3_mean, 0) AS r7_X3_mean, coalesce(r7_X4_max, 0) AS r7_X4_max, coalesce(r7_X4_mean, 0) AS r7_X4_mean, coalesce(r14_X3_max, 0) AS r14_X3_max, coalesce(r14_X3_mean, 0) AS r14_X3_mean, coalesce(r14_X4_max, 0) AS r14_X4_max, coalesce(r14_X4_mean, 0) AS r14_X4_mean, coalesce(r3_X3_std, 0) AS r3_X3_std, coalesce(r3_X4_std, 0) AS r3_X4_std, coalesce(r7_X3_std, 0) AS r7_X3_std, coalesce(r7_X4_std, 0) AS r7_X4_std, coalesce(X3_spike_ratio, 0) AS X3_spike_ratio, coalesce(X4_spike_ratio, 0) AS X4_spike_ratio,
+       coalesce(d_X3_max, 0) AS d_X3_max, coalesce(d_X4_max, 0) AS d_X4_max, coalesce(d_X3_mean, 0) AS d_X3_mean, coalesce(d_X4_mean, 0) AS d_X4_mean, coalesce(d_X3_std, 0) AS d_X3_std, coalesce(d_X4_std, 0) AS d_X4_std, coalesce(d_X1_std, 0) AS d_X1_std, coalesce(d_X2_std, 0) AS d_X2_std, coalesce(r3_X3_max, 0) AS r3_X3_max, coalesce(r3_X4_max, 0) AS r3_X4_max, coalesce(r3_X3_mean, 0) AS r3_X3_mean, coalesce(r3_X4_mean, 0) AS r3_X4_mean, coalesce(r7_X3_max, 0) AS r7_X3_max, coalesce(r7_X4_max, 0) AS r7_X4_max, coalesce(r7_X3_mean, 0) AS r7_X3_mean, coalesce(r7_X4_mean, 0) AS r7_X4_mean, coalesce(r14_X3_max, 0) AS r14_X3_max, coalesce(r14_X4_max, 0) AS r14_X4_max, coalesce(r14_X3_mean, 0) AS r14_X3_mean, coalesce(r14_X4_mean, 0) AS r14_X4_mean, coalesce(r3_X3_std, 0) AS r3_X3_std, coalesce(r3_X4_std, 0) AS r3_X4_std, coalesce(r7_X3_std, 0) AS r7_X3_std, coalesce(r7_X4_std, 0) AS r7_X4_std, coalesce(X3_spike_ratio, 0) AS X3_spike_ratio, coalesce(X4_spike_ratio, 0) AS X4_spike_ratio,
        coalesce(X3_dev_from_daily_mean, 0) AS X3_dev_from_daily_mean, coalesce(X4_dev_from_daily_mean, 0) AS X4_dev_from_daily_mean, coalesce(X3_dev_from_daily_max, 0) AS X3_dev_from_daily_max, coalesce(X4_dev_from_daily_max, 0) AS X4_dev_from_daily_max
 FROM j

@@ -2,7 +2,8 @@
 
 `train_readings` holds labelled readings (ID, Date, X1..X5, target),
 `test_readings` the readings to score (ID, Date, X1..X5) and
-`sample_submission` the template of the output (ID, target).  Dates are
+`sample_submission` the template of the output (ID, target); `holdout_readings`
+are labelled like the first, for grading only.  Dates are
 stored as epoch milliseconds; a Date already stored as a timestamp is
 accepted too, and so is an integer target.
 """
@@ -19,6 +20,7 @@ from faultline.functions.columns import SENSORS, as_timestamp_ntz, label_from_ta
 TRAIN = "train_readings"
 TEST = "test_readings"
 TEMPLATE = "sample_submission"
+HOLDOUT = "holdout_readings"
 
 _NUMERIC_ID = {"bigint", "int", "smallint", "tinyint"}
 _DATE_TYPES = {"bigint", "int", "timestamp", "timestamp_ntz"}
