@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.words import NOT_ALPHANUMERIC, hash_words, text_bytes
@@ -49,20 +49,26 @@ def _known(features: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
     return (hit := np.nonzero(features[place] == hashes))[0], place[hit]
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, most_features: int = 4000, steps: int = 400) -> Model:
-    """Learn from labelled texts.  Without both labels the model only knows the overall share."""
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
+def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, most_features: int = 4000, steps: int = 400) -> Model:
+    """Learn from labelled texts, each of which stands for `weight` others.
+
+    Without both labels the model only knows the overall share.
+    """
+    weight = weight * (len(weight) / max(weight.sum(), 1e-9))
+    share = ((toxic * weight).sum() + 0.5) / (len(toxic) + 1)
     by_text = [np.zeros(0, np.uint64)]
     for first, data, offsets in text_bytes(texts):
         hashes, sentence, _, text = _sentences(data, offsets)
         bounds = np.searchsorted(text[sentence], np.arange(len(offsets)))
         by_text += [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
     features, code = np.unique(np.concatenate(by_text), return_inverse=True)
-    seen = np.bincount(code, minlength=len(features))
-    bad = np.bincount(code, np.repeat(toxic, [len(f) for f in by_text[1:]]), len(features))
+    sizes = [len(f) for f in by_text[1:]]
+    seen = np.bincount(code, np.repeat(weight, sizes), len(features))
+    bad = np.bincount(code, np.repeat(toxic * weight, sizes), len(features))
+    bad_texts = np.bincount(code, np.repeat(toxic, sizes), len(features))
     # Keep what stands out in toxic documents: the surplus over its expected count, in standard deviations.
     surplus = (bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1e-9)
-    chosen = np.flatnonzero((bad >= 3) & (surplus > 3))
+    chosen = np.flatnonzero((bad_texts >= 3) & (surplus > 3))
     features = features[np.sort(chosen[np.argsort(-surplus[chosen], kind="stable")][:most_features])]
 
     texts_of, word_sentence, word_feature, count = [], [], [], 0
@@ -80,7 +86,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, most_features: int = 4000, steps: in
     for step in range(1, steps + 1):
         p = _sigmoid(weights[-1] + np.bincount(at, weights[number], len(text)))
         clean = np.exp(np.bincount(text, np.log1p(-p), len(toxic)))
-        pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)[text] * p
+        pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)[text] * weight[text] * p
         gradient = np.append(np.bincount(number, pull[at], len(features)), pull.sum()) - 0.05 * weights * (np.arange(len(weights)) < len(features))
         moment = 0.9 * moment + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
@@ -92,28 +98,46 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.clip(1 / (1 + np.exp(-np.clip(x, -30, 30))), 1e-12, 1 - 1e-9)
 
 
-def train(docs: DataFrame, labels: DataFrame, most_documents: int = 3000) -> Model:
-    """Fit on labelled documents (doc_id, toxic 0/1): of each label at most `most_documents`, chosen by a hash of the id.
+def _sample(docs: DataFrame, labels: DataFrame, most_documents: int, most_bytes: int) -> DataFrame:
+    """Up to `most_documents` documents of each label (doc_id, toxic, weight), in the order of a hash of the id.
 
-    The fit runs in one task, whose size this bound limits.  Without any
-    labelled document everything scores near 0.
+    The weight is how many labelled documents of its kind each one stands for.
+    """
+    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"))
+    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").join(sizes, "doc_id").where(F.col("bytes") <= most_bytes // 20)
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}  # two rows
+    parts = []
+    for label in (0, 1):
+        order = [F.xxhash64("doc_id"), F.col("doc_id")]
+        first = known.where(F.col("toxic") == label).orderBy(*order).limit(most_documents)
+        running = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+        parts.append(first.withColumn("running", running).where(F.col("running") <= most_bytes // 2))
+    drawn = parts[0].union(parts[1]).withColumn("drawn", F.count("*").over(Window.partitionBy("toxic")))
+    total = F.when(F.col("toxic") == 1, float(counts.get(1, 0))).otherwise(float(counts.get(0, 0)))
+    return drawn.select("doc_id", "toxic", (total / F.col("drawn")).alias("weight"))
+
+
+def train(docs: DataFrame, labels: DataFrame, most_documents: int = 3000, most_bytes: int = 100_000_000) -> Model:
+    """Fit on a bounded sample of labelled documents (doc_id, toxic 0/1), weighted to the labels' true shares.
+
+    The fit runs in one task.  It sees at most `most_documents` of each label
+    and `most_bytes` of text, none of them longer than a twentieth of that.
+    Without any labelled document everything scores near 0.
     """
-    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
-    ranked = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents) for t in (0, 1)]
-    sample = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ranked[0].union(ranked[1]), "doc_id")
+    sample = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(_sample(docs, labels, most_documents, most_bytes), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, sample_schema)
         order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
         table = table.take(order).combine_chunks()
         texts = table["text"].combine_chunks()
-        model = fit(texts, table["toxic"].to_numpy().astype(np.float64))
+        model = fit(texts, table["toxic"].to_numpy().astype(np.float64), table["weight"].to_numpy())
         columns = [pa.array(np.append(model.features, np.uint64(0)).view(np.int64)), pa.array(np.append(model.weights, model.bias))]
         yield pa.RecordBatch.from_arrays(columns, ["feature", "weight"])
 
-    sample_schema = pa.schema([("doc_id", pa.int64()), ("text", pa.binary()), ("toxic", pa.int32())])
+    sample_schema = pa.schema([("doc_id", pa.int64()), ("text", pa.binary()), ("toxic", pa.int32()), ("weight", pa.float64())])
     rows = (
-        sample.select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int"))
+        sample.select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int"), "weight")
         .repartition(1)
         .mapInArrow(run, "feature long, weight double")
         .collect()
