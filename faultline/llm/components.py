@@ -13,14 +13,17 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     Alternating star contraction: nodes hang their larger neighbours, then
     their smaller ones, on the smallest neighbour, until only stars around
-    each component's smallest node are left.  Every step aggregates by node
-    and joins the minimum back, so a node with very many links is combined
-    before the shuffle and its links are never gathered in one task.
+    each component's smallest node are left.  Every step writes the smallest
+    neighbours and joins them back.  Read from a table, they don't bind the join
+    to their own partitioning, so Spark can broadcast them or split a node with
+    very many links over tasks.
     """
     table = scratch.write(_downward(links))
     state = _fingerprint(table)
     while True:
-        contracted = scratch.write(_small_star(_large_star(table)))
+        stars = scratch.write(_large_star(table, scratch))
+        contracted = scratch.write(_small_star(stars, scratch))
+        scratch.drop(stars)
         scratch.drop(table)
         table, previous, state = contracted, state, _fingerprint(contracted)
         if state == previous:
@@ -32,14 +35,14 @@ def _downward(links: DataFrame) -> DataFrame:
     return links.where("a <> b").select(*ends).distinct()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, scratch: Scratch) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    least = scratch.write(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
     return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
+def _small_star(links: DataFrame, scratch: Scratch) -> DataFrame:
+    least = scratch.write(links.groupBy("a").agg(F.min("b").alias("least")))
     moved = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return _downward(moved.unionByName(least.select("a", F.col("least").alias("b"))))
 

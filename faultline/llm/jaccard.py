@@ -128,7 +128,8 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         .agg(F.min("doc_id").alias("doc"), F.min_by("regions", "doc_id").alias("regions"), F.first("n_shingles").alias("size"))
     )
     members = classes.select(F.explode("regions").alias("region"), "doc")
-    shared = members.groupBy("region").agg(F.min("doc").alias("b"), F.max("doc").alias("last")).where("b < last")
+    # Written, so that the join can split a region with very many members.
+    shared = scratch.write(members.groupBy("region").agg(F.min("doc").alias("b"), F.max("doc").alias("last")).where("b < last"))
     met = connected_components(members.join(shared, "region").select(F.col("doc").alias("a"), "b").distinct(), scratch)
     links = scratch.write(_family_links(docs, classes, met, words, percent))
     components = connected_components(links, scratch).withColumnRenamed("node", "doc")

@@ -104,7 +104,9 @@ def _compare(members: DataFrame, threshold: float, seed: int, least: int = 2) ->
         a, b, cosine = _links_in(_matrix(table["unit"]), table["vec_id"].to_numpy(), threshold)
         return pa.table({"a": a, "b": b, "cosine": cosine})
 
-    found = placed.groupBy("group", "part").applyInArrow(run, "a long, b long, cosine double")
+    # One column for both, or the parts of a group would stay in the task that the join sent the group to.
+    cells = placed.select(F.struct("group", "part").alias("cell"), "vec_id", "unit")
+    found = cells.groupBy("cell").applyInArrow(run, "a long, b long, cosine double")
     return _best(found.withColumn("near", F.col("cosine") >= threshold))
 
 
@@ -206,8 +208,10 @@ def _count_links(vectors: DataFrame, components: DataFrame, threshold: float) ->
             count[start : start + 512] = near @ copies
         return pa.table({"vec_id": ids, "n": count})
 
-    unit = placed.select("node", "unit", "copies", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    return unit.groupBy("component", "low", "high").applyInArrow(run, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
+    low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    # One column again, so that the block pairs of a component are dealt out.
+    cells = placed.select("node", "unit", "copies", "own", low, high, F.struct("component", low, high).alias("cell"))
+    return cells.groupBy("cell").applyInArrow(run, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
 
 
 def link_vectors(table: DataFrame, threshold: float = 0.98, least_recall: float = 0.999) -> DataFrame:
