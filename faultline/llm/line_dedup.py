@@ -62,11 +62,14 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_sites_long: int
     scratch = Scratch(docs.sparkSession, "boilerplate")
     known = scratch.write(widespread_lines(docs, min_sites, min_sites_long, site))
     cuts = _lines(docs, site).join(known, LINE).groupBy(*ROW).agg(F.collect_set("place").alias("cut_places"))
-    key_a, key_b = _key(ROW, docs["doc_id"], docs["text"])
-    joined = docs.join(scratch.write(cuts), (key_a == F.col(ROW[0])) & (key_b == F.col(ROW[1])), "left")
-    kept = F.filter(F.split(docs["text"], "\n"), lambda _, place: ~F.array_contains("cut_places", place))
+    # The document stands in one column, so that its own names can't clash.
+    own = [c for c in docs.columns if c not in ("text", "removed_lines")]
+    rows = docs.select(F.struct(*own).alias("doc"), F.split("text", "\n").alias("lines"), *_key(ROW, F.col("doc_id"), F.col("text")))
+    joined = rows.join(scratch.write(cuts), ROW, "left")
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut_places")
+    kept = F.transform(left, lambda place: F.get("lines", place))
     allowed = F.col("cut_places").isNotNull() & F.exists(kept, lambda line: F.trim(line) != "")
-    text = F.when(allowed, F.array_join(kept, "\n")).otherwise(docs["text"])
+    text = F.array_join(F.when(allowed, kept).otherwise(F.col("lines")), "\n")
     removed = F.when(allowed, F.size("cut_places")).otherwise(0)
-    columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"]
+    columns = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed_lines"]
     return joined.select(*columns, removed.alias("removed_lines"))

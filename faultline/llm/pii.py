@@ -11,6 +11,7 @@ trusted patterns are reported too.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,7 +29,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_CANDIDATE = re.compile(r"[A-Za-z0-9@._+-]*[0-9][A-Za-z0-9@._+-]*[A-Za-z0-9]")
+_CANDIDATE = re.compile(r"[A-Za-z0-9@._+-]{6,}")
+_DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -56,7 +58,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def known_entities(text: str) -> list[tuple[int, int, int]]:
     """Return (kind number, start, end) of all entities with a known format, by kind and start."""
     found = [(0, a, b) for a, b in _emails(text)]
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(digits := _digits(m[0])) <= 19 and passes_luhn(digits):
             found.append((2, *m.span()))
@@ -65,20 +67,39 @@ def known_entities(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _context(text: str, start: int) -> str | None:
-    words = _WORD.findall(text[max(0, start - 40) : start].lower())
-    return " ".join(words[-2:]) if len(words) > 1 else None
+def _identifier_like(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Strings of 6 to 64 letters, digits and marks with a digit in them, none of which touches a taken span."""
+    next_taken, reached = 0, 0
+    for m in _CANDIDATE.finditer(text):
+        start, end = m.start(), m.start() + len(m[0].rstrip("@._+-"))
+        if not 6 <= end - start <= 64 or not _DIGIT.search(text, start, end - 1):
+            continue
+        while next_taken < len(taken) and taken[next_taken][0] < end:
+            reached = max(reached, taken[next_taken][1])
+            next_taken += 1
+        if reached <= start:
+            yield start, end
+
+
+def _contexts(text: str, starts: list[int]) -> Iterator[str | None]:
+    """The two words before each of the rising places, in lower case; None where there are fewer."""
+    words = _WORD.finditer(text)
+    following = next(words, None)
+    last: deque[str] = deque(maxlen=2)
+    for start in starts:
+        while following and following.end() <= start:
+            last.append(following[0].lower())
+            following = next(words, None)
+        yield " ".join(last) if len(last) == 2 else None
 
 
 def _scan(text: str) -> tuple[list[dict], list[dict]]:
     entities = known_entities(text)
-    strings = [{"start": a, "end": b, "context": _context(text, a), "value": text[a:b], "seed": True} for _, a, b in entities]
     taken = sorted((a, b) for _, a, b in entities)
-    for m in _CANDIDATE.finditer(text):
-        start, end = m.span()
-        if 6 <= end - start <= 64 and not any(a < end and start < b for a, b in taken):
-            strings.append({"start": start, "end": end, "context": _context(text, start), "value": m[0], "seed": False})
-    return [{"kind": k, "start": a, "end": b} for k, a, b in entities], [s for s in strings if s["context"]]
+    places = sorted([(a, b, True) for a, b in taken] + [(a, b, False) for a, b in _identifier_like(text, taken)])
+    contexts = _contexts(text, [a for a, _, _ in places])
+    strings = [{"start": a, "end": b, "context": c, "value": text[a:b], "seed": seed} for (a, b, seed), c in zip(places, contexts) if c]
+    return [{"kind": k, "start": a, "end": b} for k, a, b in entities], strings
 
 
 def scan_texts(docs: DataFrame) -> DataFrame:
@@ -103,26 +124,30 @@ def scan_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, schema)
 
 
-def trusted_contexts(strings: DataFrame, scratch: Scratch, rounds: int = 3, least_values: int = 3, least_score: float = 0.5) -> DataFrame:
+def trusted_contexts(strings: DataFrame, scratch: Scratch, least_values: int = 3, least_score: float = 0.5) -> DataFrame:
     """Return the contexts (column `context`) whose strings are mostly believed to be identifiers.
 
     `strings` has context, value and seed.  Copies of a text add nothing: each
-    value counts once per context.  Seeds are believed from the start.
+    value counts once per context.  Seeds are believed from the start.  Belief
+    only grows, and scoring ends when no further context comes to be trusted.
     """
     graph = scratch.write(strings.groupBy("context", "value").agg(F.max("seed").cast("double").alias("seed")))
     belief = graph.select("context", "value", F.col("seed").alias("belief"))
-    for _ in range(rounds):
+    trusted = -1
+    while True:
         contexts = (
             belief.groupBy("context")
             .agg(F.sum("belief").alias("believed"), (F.sum("belief") / F.count("*")).alias("score"))
             .where((F.col("believed") >= least_values) & (F.col("score") >= least_score))
         )
         contexts = scratch.write(contexts)
+        if (count := contexts.count()) == trusted:
+            return contexts.select("context")
+        trusted = count
         doubt = graph.join(contexts, "context").groupBy("value").agg(F.exp(F.sum(F.log1p(-0.9 * F.col("score")))).alias("doubt"))
         belief = graph.join(doubt, "value", "left").select(
             "context", "value", F.greatest("seed", 1 - F.coalesce("doubt", F.lit(1.0))).alias("belief")
         )
-    return contexts.select("context")
 
 
 def find_identifiers(docs: DataFrame) -> DataFrame:

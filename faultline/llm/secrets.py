@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARK, _INNER = "\x01", "\x02"
+SPANS_IN_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -99,15 +100,21 @@ def rule_spans(text: Column, rule: Rule) -> Column:
     plain = F.translate(text, _MARK + _INNER, "\x03\x03")
     marked = F.regexp_replace(plain, f"({rule.head})({rule.value})", f"{_MARK}$1{_INNER}$2{_MARK}")
 
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
     def step(done: Column, part: Column) -> Column:
         end = done["at"] + F.length(part) - F.when(done["inside"], 1).otherwise(0)
         counts = done["inside"] & (F.length(F.substring_index(part, _INNER, -1)) >= rule.least)
-        spans = F.when(counts, F.concat(done["spans"], F.array(F.struct(done["at"].alias("start"), end.alias("end"))))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), (~done["inside"]).alias("inside"), spans.alias("spans"))
+        # Adding to an array copies it, so full ones are set aside.
+        full = F.size(done["spans"]) >= SPANS_IN_BLOCK
+        blocks = F.when(full, F.concat(done["blocks"], F.array(done["spans"]))).otherwise(done["blocks"])
+        spans = F.when(full, none).otherwise(done["spans"])
+        spans = F.when(counts, F.concat(spans, F.array(F.struct(done["at"].alias("start"), end.alias("end"))))).otherwise(spans)
+        return F.struct(end.alias("at"), (~done["inside"]).alias("inside"), spans.alias("spans"), blocks.alias("blocks"))
 
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    begin = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), none.alias("spans"))
-    return F.aggregate(F.split(marked, _MARK), begin, step)["spans"]
+    no_blocks = F.array().cast("array<array<struct<start:int,end:int>>>").alias("blocks")
+    begin = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), none.alias("spans"), no_blocks)
+    return F.aggregate(F.split(marked, _MARK), begin, step, lambda done: F.flatten(F.concat(done["blocks"], F.array(done["spans"]))))
 
 
 def _named_spans(spans: Column, rank: int, kind: str) -> Column:
@@ -119,6 +126,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
 
     A null or empty text has no spans.  Repeated rows are searched alike.
     """
+    docs = docs.select("doc_id", "text")
     candidates = find_candidates(docs, rules)
     key_a, key_b = _text_key(docs)
     joined = docs.join(candidates, (key_a == candidates["key_a"]) & (key_b == candidates["key_b"]), "left")
