@@ -31,8 +31,12 @@ class PhraseTrie:
 
     def add(self, heads: np.ndarray, rests: np.ndarray) -> None:
         """Count one occurrence for every pair of head and rest."""
-        order = np.lexsort((rests, heads))
-        heads, rests = heads[order], rests[order]
+        if self.remaining == 1:
+            both = np.sort((heads << WORD_BITS) + rests)  # much quicker than ordering by two keys
+            heads, rests = both >> WORD_BITS, both & ((1 << WORD_BITS) - 1)
+        else:
+            order = np.lexsort((rests, heads))
+            heads, rests = heads[order], rests[order]
         new = np.ones(len(heads), bool)
         new[1:] = (heads[1:] != heads[:-1]) | (rests[1:] != rests[:-1])
         starts = np.flatnonzero(new)

@@ -4,9 +4,9 @@ Few phrases are frequent, so a first part finds out which may be: size by size,
 Spark adds up the counts of phrase hashes, and a filter of fixed size keeps
 those that reach the least frequency.  A phrase is only looked at if the two
 phrases that are one word shorter passed.  Then the phrases themselves are
-counted: each task fills tries of bounded size and hands over whole subtrees as
-sorted runs; Spark deals the runs out by the phrases' beginnings and merges them
-there.  Filters let some rare phrases through and stop no frequent one, so all
+counted: each task fills tries of bounded size and hands over whole subtrees, one
+for each first word, as sorted runs; Spark deals the runs out by that word and
+merges them there.  Filters let some rare phrases through and stop no frequent one, so all
 counts are exact.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.bit_filter import filter_bits, in_filter
-from faultline.llm.phrase_trie import WORD_BITS, PhraseTrie
+from faultline.llm.phrase_trie import BURST, WORD_BITS, PhraseTrie
 from faultline.llm.scratch import Scratch
 from faultline.llm.words import LOWER_CASE, hash_ngrams, hash_words, separators, text_bytes
 
@@ -38,12 +39,12 @@ MOST_WORDS = 1 << (WORD_BITS - 3)
 MOST_HASHES = 4_000_000
 #: So many bits of a hash are left out where hashes are counted.
 CUT_BITS = 24
-#: Phrases with one beginning are merged in so many places.
+#: A subtree with more than BURST phrases is handed over in so many parts.
 PARTS = 16
 #: Phrases of a language are first ranked in so many groups.
 RANK_GROUPS = 64
 
-_RUN = "lang string, phrase binary, count long"
+_RUN = "lang string, head binary, part int, tail array<binary>, count array<long>"
 
 
 def _read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -98,7 +99,7 @@ def frequent_filter(docs: DataFrame, filters: list[np.ndarray], least: int) -> n
         yield counted(codes)
 
     codes = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "code long, count long")
-    frequent = codes.groupBy("code").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    frequent = codes.repartition("code").groupBy("code").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     return filter_bits(frequent.select(F.shiftleft("code", CUT_BITS).alias("hash")), "hash")
 
 
@@ -112,6 +113,7 @@ class _PhraseCounter:
     def _forget(self) -> None:
         self._tries = [PhraseTrie(max(1, size - 1)) for size in range(1, len(self._filters) + 1)]
         self._words: dict[bytes, int] = {}
+        self._parts: list[int] = []
         self._langs: dict[str, int] = {}
         self._totals: Counter[str] = Counter()
 
@@ -129,11 +131,11 @@ class _PhraseCounter:
             lang_of = np.array([self._langs.setdefault(name, len(self._langs)) for name in langs], np.int64)
             for size, (trie, flags) in enumerate(zip(self._tries, places), 1):
                 at = np.flatnonzero(flags[first:last])
-                lang = lang_of[text[first + at]]
-                rest = number[at + size - 1]
+                head = (lang_of[text[first + at]] << WORD_BITS) + number[at]
+                rest = number[at + size - 1] if size > 1 else np.zeros(len(at), np.int64)
                 for k in range(2, size):
                     rest = rest + (number[at + size - k] << (WORD_BITS * (k - 1)))
-                trie.add(lang if size == 1 else (lang << WORD_BITS) + number[at], rest)
+                trie.add(head, rest)
             yield from self.runs()
 
     def _numbers(self, data: np.ndarray, start: np.ndarray, text_end: np.ndarray) -> np.ndarray:
@@ -144,7 +146,9 @@ class _PhraseCounter:
         letters = LOWER_CASE[data[np.repeat(start - ends[:-1], length) + np.arange(ends[-1])]]
         buffers = [None, pa.py_buffer(ends), pa.py_buffer(letters)]
         coded = pa.Array.from_buffers(pa.large_binary(), len(start), buffers).dictionary_encode()
-        own = np.array([self._words.setdefault(w, len(self._words)) for w in coded.dictionary.to_pylist()], np.int64)
+        words, known = coded.dictionary.to_pylist(), len(self._words)
+        own = np.array([self._words.setdefault(w, len(self._words)) for w in words], np.int64)
+        self._parts += [crc32(w) % PARTS for w, k in zip(words, own.tolist()) if k >= known]
         return own[coded.indices.to_numpy()]
 
     def runs(self, everything: bool = False) -> Iterator[pa.RecordBatch]:
@@ -153,28 +157,50 @@ class _PhraseCounter:
         if not everything and sum(t.entries for t in self._tries) <= MOST_ENTRIES:
             return
         letters = pa.array(list(self._words), pa.binary())
+        parts = []
         for size, trie in enumerate(self._tries, 1):
-            parts = [(np.full(len(rest), head), rest, count) for head, rest, count in trie.take_largest(0 if everything else trie.entries // 2)]
-            if parts:
-                yield self._run(size, letters, *map(np.concatenate, zip(*parts)))
+            taken = list(trie.take_largest(0 if everything else trie.entries // 2))
+            if taken:
+                heads = np.repeat([head for head, *_ in taken], [len(rests) for _, rests, _ in taken])
+                rests, counts = (np.concatenate([t[k] for t in taken]) for k in (1, 2))
+                parts.append((heads, *self._tails(size, letters, rests), counts))
+        if parts:
+            yield self._run(letters, parts)
         if everything:
             yield self._all_words()
             self._forget()
 
-    def _all_words(self) -> pa.RecordBatch:
-        """How many words each language has, as the count of the phrase of no words."""
-        columns = [pa.array(self._totals.keys(), pa.string()), pa.array([b""] * len(self._totals)), pa.array(self._totals.values(), pa.int64())]
+    def _tails(self, size: int, letters: pa.Array, rests: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The part that each phrase's second word leads to, and all words after the first."""
+        if size == 1:
+            return np.zeros(len(rests), np.int64), pa.array([b""]).take(pa.array(np.zeros(len(rests), np.int64)))
+        words = [(rests >> (WORD_BITS * k)) & ((1 << WORD_BITS) - 1) for k in reversed(range(size - 1))]
+        return np.array(self._parts)[words[0]], pc.binary_join_element_wise(*(letters.take(pa.array(w)) for w in words), b" ")
+
+    def _run(self, letters: pa.Array, parts: list[tuple]) -> pa.RecordBatch:
+        """One row for each subtree, or for each part of a large one, with its phrases in order."""
+        heads, part, counts = (np.concatenate([p[k] for p in parts]) for k in (0, 1, 3))
+        _, code, sizes = np.unique(heads, return_inverse=True, return_counts=True)
+        part[sizes[code] <= BURST] = 0
+        table = pa.table({"head": heads, "part": part, "tail": pa.chunked_array([p[2] for p in parts]), "count": counts})
+        table = table.take(pc.sort_indices(table, [("head", "ascending"), ("part", "ascending"), ("tail", "ascending")])).combine_chunks()
+        heads, part = table["head"].to_numpy(), table["part"].to_numpy()
+        starts = np.flatnonzero((np.diff(heads, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+        offsets = pa.array(np.append(starts, len(heads)), pa.int32())
+        columns = [
+            pa.array(list(self._langs)).take(pa.array(heads[starts] >> WORD_BITS)),
+            letters.take(pa.array(heads[starts] & ((1 << WORD_BITS) - 1))),
+            pa.array(part[starts], pa.int32()),
+            *(pa.ListArray.from_arrays(offsets, table[c].combine_chunks()) for c in ("tail", "count")),
+        ]
         return pa.RecordBatch.from_arrays(columns, _NAMES)
 
-    def _run(self, size: int, letters: pa.Array, heads: np.ndarray, rests: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        mask = (1 << WORD_BITS) - 1
-        words = [(rests >> (WORD_BITS * k)) & mask for k in reversed(range(max(1, size - 1)))]
-        lang = heads
-        if size > 1:
-            words, lang = [heads & mask, *words], heads >> WORD_BITS
-        phrase = pc.binary_join_element_wise(*(letters.take(pa.array(w)) for w in words), b" ")
-        run = pa.RecordBatch.from_arrays([pa.array(list(self._langs)).take(pa.array(lang)), phrase, pa.array(counts)], _NAMES)
-        return run.take(pc.sort_indices(phrase))
+    def _all_words(self) -> pa.RecordBatch:
+        """How many words each language has, as the count of the phrase of no words."""
+        totals = [[n] for n in self._totals.values()]
+        columns = [list(self._totals), [b""] * len(totals), [0] * len(totals), [[b""]] * len(totals), totals]
+        kinds = [pa.string(), pa.binary(), pa.int32(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], _NAMES)
 
 
 _NAMES = [c.split()[0] for c in _RUN.split(", ")]
@@ -196,12 +222,15 @@ def count_phrases(docs: DataFrame, filters: list[np.ndarray]) -> DataFrame:
         yield from counter.runs(everything=True)
 
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
-    runs = texts.mapInArrow(run, _RUN).withColumn("phrase", F.col("phrase").cast("string"))
-    # A phrase goes where its first two words lead; a common beginning is spread over PARTS places.
-    place = F.hash("lang", F.substring_index("phrase", " ", 2)).cast("long") * PARTS + F.pmod(F.hash("phrase"), F.lit(PARTS))
-    merged = runs.withColumn("place", place).repartition("place").groupBy("place", "lang", "phrase").agg(F.sum("count").alias("count"))
-    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    return merged.select("lang", size.alias("size"), "phrase", "count")
+    runs = texts.mapInArrow(run, _RUN).repartition("lang", "head", "part")
+    spread = runs.select("lang", "head", "part", F.inline(F.arrays_zip("tail", "count")))
+    merged = spread.groupBy("lang", "head", "part", "tail").agg(F.sum("count").alias("count"))
+    # What is a large subtree in one task may be a small one in another.
+    merged = merged.groupBy("lang", "head", "tail").agg(F.sum("count").alias("count"))
+    head, tail = F.col("head").cast("string"), F.col("tail").cast("string")
+    size = F.when(head == "", 0).when(tail == "", 1).otherwise(1 + F.size(F.split(tail, " ")))
+    phrase = F.when(tail == "", head).otherwise(F.concat_ws(" ", head, tail))
+    return merged.select("lang", size.alias("size"), phrase.alias("phrase"), "count")
 
 
 def _words(phrase: str, start: Column, size: Column) -> Column:

@@ -36,7 +36,8 @@ def test_phrases_match_a_plain_count(spark, monkeypatch, entries, burst):
     """Also with memory for a few phrases only, so that subtrees burst and are handed over early."""
     monkeypatch.setattr(phrases, "MOST_ENTRIES", entries)
     monkeypatch.setattr(phrases, "MOST_WORDS", 100)
-    monkeypatch.setattr(phrase_trie, "BURST", burst)
+    for module in (phrase_trie, phrases):
+        monkeypatch.setattr(module, "BURST", burst)
     rng = random.Random(12)
     words = ["Größe", "a", "b", "the", "The", "of", "x" * 200, "x" * 199 + "y", "中文", "new", "york", "-", "3"]
     docs = [("en", None), ("en", ""), (None, "New York, new york. new york\tcity"), ("de", " \n. ,"), ("en", "a b " * 3000)]
