@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import logging
 
-from faultline.plans import jobs, model_jobs, scoring
+from faultline.plans import jobs, model_jobs, review_jobs, scoring
 from faultline.session import configure, local_session
 from faultline.sources.readings import TEST, TRAIN, read_table
 
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
         report.classification.show()
         report.importance.where("top").orderBy("rank").show()
         return
-    fn = getattr(jobs, args.name, None) or getattr(model_jobs, args.name, None)
+    fn = next((getattr(module, args.name) for module in (jobs, model_jobs, review_jobs) if hasattr(module, args.name)), None)
     if fn is None or args.name.startswith("_"):
         parser.error(f"unknown job {args.name}")
     df = fn(spark, args.tables)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import pickle
 import time
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -53,7 +53,8 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if len(frame.inputFiles()) < cores else frame
 
 
-def _features(column: pa.Array) -> np.ndarray:
+def feature_matrix(column: pa.Array) -> np.ndarray:
+    """Feature arrays as a matrix with a row each."""
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
@@ -95,7 +96,7 @@ def _fit_in_tasks(frame: DataFrame, jobs: list[tuple[BoostedTrees, int | None]],
         table = pa.Table.from_batches(received).sort_by("draw").combine_chunks()
         job = table["job"][0].as_py()
         label, copies = (table[c].to_numpy().astype(float) for c in ("label", "copies"))
-        model = fit(jobs[job][0], _features(table["features"].chunk(0)), label, copies)
+        model = fit(jobs[job][0], feature_matrix(table["features"].chunk(0)), label, copies)
         yield pa.RecordBatch.from_pydict({"job": pa.array([job], pa.int32()), "model": [pickle.dumps(model)]})
 
     # Partition i holds exactly the rows of fit i; only the fitted trees reach the driver.
@@ -105,12 +106,17 @@ def _fit_in_tasks(frame: DataFrame, jobs: list[tuple[BoostedTrees, int | None]],
     return {jobs[row["job"]]: pickle.loads(row["model"]) for row in models}
 
 
+def first_rounds(model: FittedTrees, rounds: int) -> FittedTrees:
+    """The model as it was after so many rounds."""
+    return replace(model, roots=model.roots[:rounds])
+
+
 def mean_probability(models: Sequence[FittedTrees], df: DataFrame, out_col: str = "score") -> DataFrame:
     """Adds the mean class-1 probability of several models, in one pass over the rows."""
 
     @F.arrow_udf("double")
     def score(features: pa.Array) -> pa.Array:
-        x = _features(features)
+        x = feature_matrix(features)
         total = np.zeros(len(x))
         for model in models:
             for margin in model.margins(x):
@@ -176,7 +182,7 @@ def logloss_curve(model: FittedTrees, holdout: DataFrame) -> list[float]:
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sign = 1.0 - 2.0 * batch["label"].to_numpy()
-            sums = [float(np.logaddexp(0.0, sign * margin).sum()) for margin in model.margins(_features(batch["features"]))]
+            sums = [float(np.logaddexp(0.0, sign * margin).sum()) for margin in model.margins(feature_matrix(batch["features"]))]
             yield pa.RecordBatch.from_pydict(
                 {"round": pa.array(range(len(sums)), pa.int32()), "loss": sums, "n": pa.array([len(sign)] * len(sums), pa.int64())}
             )
