@@ -237,33 +237,36 @@ def _words(phrase: str, start: Column, size: Column) -> Column:
     return F.array_join(F.slice(F.split(phrase, " "), start, size), " ")
 
 
-def score_phrases(counts: DataFrame) -> DataFrame:
-    """Return (lang, phrase, a, l, r, score) of phrases of two words or more at their weakest cut.
+def uncovered_phrases(counts: DataFrame, percent: int) -> DataFrame:
+    """The phrases of two words or more, but for those of which `percent` or more stand inside one longer phrase.
 
     `counts` holds (lang, size, phrase, count) of all frequent phrases.
     """
-    cut = F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut")
-    cuts = counts.where("size > 1").select("lang", "phrase", "size", F.col("count").alias("a"), cut)
-    cuts = cuts.withColumns({"head": _words("phrase", F.lit(1), F.col("cut")), "tail": _words("phrase", F.col("cut") + 1, F.col("size"))})
+    size = F.explode(F.sequence(F.lit(2), F.col("size") - 1)).alias("inner")
+    inner = counts.where("size > 2").select("lang", "phrase", "size", "count", size)
+    inner = inner.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("inner") + 1)))
+    held = inner.select("lang", _words("phrase", F.col("start"), F.col("inner")).alias("phrase"), "count")
+    longer = held.groupBy("lang", "phrase").agg(F.max("count").alias("longer"))
+    joined = counts.where("size > 1").join(longer, ["lang", "phrase"], "left")
+    return joined.where(F.col("longer").isNull() | (F.col("longer") * 100 < F.col("count") * percent)).select("lang", "size", "phrase", "count")
+
+
+def score_phrases(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """Return (lang, phrase, a, l, r, score) of phrases at their weakest cut; `counts` has all their parts."""
     parts = counts.where("size > 0")
     head = parts.select("lang", F.col("phrase").alias("head"), F.col("count").alias("l"))
     tail = parts.select("lang", F.col("phrase").alias("tail"), F.col("count").alias("r"))
+    cut = F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("cut")
+    cuts = phrases.select("lang", "phrase", F.col("count").alias("a"), cut).withColumn("head", _words("phrase", F.lit(1), F.col("cut")))
+    # What follows the cut is only worked out after the first join, which then has less to move.
+    halves = cuts.join(head, ["lang", "head"]).withColumn("tail", F.expr("substring(phrase, length(head) + 2)")).drop("head")
     # Decimals, for the product may pass 64 bits.
     score = F.expr("cast(cast(2000000 as decimal(7,0)) * cast(a as decimal(20,0)) div (l + r) as long)")
-    scored = cuts.join(head, ["lang", "head"]).join(tail, ["lang", "tail"]).withColumn("score", score)
+    scored = halves.join(tail, ["lang", "tail"]).withColumn("score", score)
     weakest = F.min(F.struct("score", "cut", "l", "r")).alias("w")
     return scored.groupBy("lang", "phrase", "a").agg(weakest).select("lang", "phrase", "a", "w.l", "w.r", "w.score")
 
 
-def _covered(counts: DataFrame) -> DataFrame:
-    """(lang, phrase, longer): the count of the most frequent longer phrase that holds a phrase of two words or more."""
-    size = F.explode(F.sequence(F.lit(2), F.col("size") - 1)).alias("inner")
-    inner = counts.where("size > 2").select("lang", "phrase", "size", "count", size)
-    inner = inner.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("size") - F.col("inner") + 1)))
-    held = inner.select("lang", _words("phrase", F.col("start"), F.col("inner")).alias("phrase"), "count")
-    return held.groupBy("lang", "phrase").agg(F.max("count").alias("longer"))
-
-
 def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, covered_percent: int = 80, top: int = 2000) -> DataFrame:
     """Return the `top` phrases of each language: lang, rank, phrase, a, l, r, n and score.
 
@@ -279,8 +282,7 @@ def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, covered_per
     while len(filters) < longest:
         filters.append(frequent_filter(docs, filters, least))
     counts = scratch.write(count_phrases(docs, filters).where((F.col("count") >= least) | (F.col("size") == 0)))
-    scored = score_phrases(counts).join(_covered(counts), ["lang", "phrase"], "left")
-    scored = scored.where(F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * covered_percent))
+    scored = score_phrases(uncovered_phrases(counts, covered_percent), counts)
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # The best of each group first, so that no task ranks a whole language.
     group = F.pmod(F.xxhash64("phrase"), F.lit(RANK_GROUPS))
