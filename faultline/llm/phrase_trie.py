@@ -7,7 +7,7 @@ large bursts into a branch with one container for each next word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
 
 import numpy as np
 
@@ -62,15 +62,19 @@ class PhraseTrie:
             if len(node) > BURST and remaining > 1:
                 branch[key] = _burst(node, remaining)
 
-    def take_largest(self, keep: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Remove whole subtrees, the largest first, until `keep` entries are left; yield head, rests and counts of each."""
+    def take_largest(self, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Remove whole subtrees, the largest first, until `keep` entries are left; return their heads, rests and counts."""
         sizes = {head: _size(node) for head, node in self.root.items()}
+        taken, lengths, rests, counts = [], [], array("q"), array("q")
         for head in sorted(sizes, key=sizes.get, reverse=True):
             if self.entries <= keep:
-                return
+                break
             self.entries -= sizes[head]
-            rests, counts = _flatten(self.root.pop(head), self.remaining)
-            yield head, rests, counts
+            taken.append(head)
+            lengths.append(sizes[head])
+            _flatten(self.root.pop(head), self.remaining, 0, rests, counts)
+        heads = np.repeat(np.array(taken, np.int64), np.array(lengths, np.int64))
+        return heads, np.frombuffer(rests, np.int64), np.frombuffer(counts, np.int64)
 
 
 def _burst(container: dict[int, int], remaining: int) -> Branch:
@@ -85,9 +89,11 @@ def _size(node: dict) -> int:
     return sum(map(_size, node.values())) if isinstance(node, Branch) else len(node)
 
 
-def _flatten(node: dict, remaining: int) -> tuple[np.ndarray, np.ndarray]:
-    if not isinstance(node, Branch):
-        return np.fromiter(node.keys(), np.int64, len(node)), np.fromiter(node.values(), np.int64, len(node))
-    shift = WORD_BITS * (remaining - 1)
-    parts = [(key << shift, *_flatten(child, remaining - 1)) for key, child in node.items()]
-    return np.concatenate([key + rests for key, rests, _ in parts]), np.concatenate([counts for *_, counts in parts])
+def _flatten(node: dict, remaining: int, before: int, rests: array, counts: array) -> None:
+    """Append the rests and counts below a node; `before` holds the words on the way there."""
+    if isinstance(node, Branch):
+        for key, child in node.items():
+            _flatten(child, remaining - 1, before + (key << (WORD_BITS * (remaining - 1))), rests, counts)
+    else:
+        rests.extend(before + rest for rest in node) if before else rests.extend(node)
+        counts.extend(node.values())

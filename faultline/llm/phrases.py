@@ -44,7 +44,7 @@ PARTS = 16
 #: Phrases of a language are first ranked in so many groups.
 RANK_GROUPS = 64
 
-_RUN = "lang string, head binary, part int, tail array<binary>, count array<long>"
+_RUN = "lang string, head binary, part int, tails binary, counts array<long>"
 
 
 def _read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -159,10 +159,8 @@ class _PhraseCounter:
         letters = pa.array(list(self._words), pa.binary())
         parts = []
         for size, trie in enumerate(self._tries, 1):
-            taken = list(trie.take_largest(0 if everything else trie.entries // 2))
-            if taken:
-                heads = np.repeat([head for head, *_ in taken], [len(rests) for _, rests, _ in taken])
-                rests, counts = (np.concatenate([t[k] for t in taken]) for k in (1, 2))
+            heads, rests, counts = trie.take_largest(0 if everything else trie.entries // 2)
+            if len(heads):
                 parts.append((heads, *self._tails(size, letters, rests), counts))
         if parts:
             yield self._run(letters, parts)
@@ -178,7 +176,7 @@ class _PhraseCounter:
         return np.array(self._parts)[words[0]], pc.binary_join_element_wise(*(letters.take(pa.array(w)) for w in words), b" ")
 
     def _run(self, letters: pa.Array, parts: list[tuple]) -> pa.RecordBatch:
-        """One row for each subtree, or for each part of a large one, with its phrases in order."""
+        """One row for each subtree, or for each part of a large one, with its phrases in order, a line each."""
         heads, part, counts = (np.concatenate([p[k] for p in parts]) for k in (0, 1, 3))
         _, code, sizes = np.unique(heads, return_inverse=True, return_counts=True)
         part[sizes[code] <= BURST] = 0
@@ -191,15 +189,16 @@ class _PhraseCounter:
             pa.array(list(self._langs)).take(pa.array(heads[starts] >> WORD_BITS)),
             letters.take(pa.array(heads[starts] & ((1 << WORD_BITS) - 1))),
             pa.array(part[starts], pa.int32()),
-            *(pa.ListArray.from_arrays(offsets, table[c].combine_chunks()) for c in ("tail", "count")),
+            pc.binary_join(pa.ListArray.from_arrays(offsets, table["tail"].combine_chunks()), b"\n"),
+            pa.ListArray.from_arrays(offsets, table["count"].combine_chunks()),
         ]
         return pa.RecordBatch.from_arrays(columns, _NAMES)
 
     def _all_words(self) -> pa.RecordBatch:
         """How many words each language has, as the count of the phrase of no words."""
         totals = [[n] for n in self._totals.values()]
-        columns = [list(self._totals), [b""] * len(totals), [0] * len(totals), [[b""]] * len(totals), totals]
-        kinds = [pa.string(), pa.binary(), pa.int32(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+        columns = [list(self._totals), [b""] * len(totals), [0] * len(totals), [b""] * len(totals), totals]
+        kinds = [pa.string(), pa.binary(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
         return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], _NAMES)
 
 
@@ -223,11 +222,12 @@ def count_phrases(docs: DataFrame, filters: list[np.ndarray]) -> DataFrame:
 
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
     runs = texts.mapInArrow(run, _RUN).repartition("lang", "head", "part")
-    spread = runs.select("lang", "head", "part", F.inline(F.arrays_zip("tail", "count")))
+    phrases = F.arrays_zip(F.split(F.col("tails").cast("string"), "\n").alias("tail"), F.col("counts").alias("count"))
+    spread = runs.select("lang", "head", "part", F.inline(phrases).alias("tail", "count"))
     merged = spread.groupBy("lang", "head", "part", "tail").agg(F.sum("count").alias("count"))
     # What is a large subtree in one task may be a small one in another.
     merged = merged.groupBy("lang", "head", "tail").agg(F.sum("count").alias("count"))
-    head, tail = F.col("head").cast("string"), F.col("tail").cast("string")
+    head, tail = F.col("head").cast("string"), F.col("tail")
     size = F.when(head == "", 0).when(tail == "", 1).otherwise(1 + F.size(F.split(tail, " ")))
     phrase = F.when(tail == "", head).otherwise(F.concat_ws(" ", head, tail))
     return merged.select("lang", size.alias("size"), phrase.alias("phrase"), "count")
