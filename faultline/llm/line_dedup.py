@@ -63,13 +63,18 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_sites_long: int
     known = scratch.write(widespread_lines(docs, min_sites, min_sites_long, site))
     cuts = _lines(docs, site).join(known, LINE).groupBy(*ROW).agg(F.collect_set("place").alias("cut_places"))
     # The document stands in one column, so that its own names can't clash.
-    own = [c for c in docs.columns if c not in ("text", "removed_lines")]
-    rows = docs.select(F.struct(*own).alias("doc"), F.split("text", "\n").alias("lines"), *_key(ROW, F.col("doc_id"), F.col("text")))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), *_key(ROW, F.col("doc_id"), F.col("text")))
     joined = rows.join(scratch.write(cuts), ROW, "left")
-    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut_places")
-    kept = F.transform(left, lambda place: F.get("lines", place))
-    allowed = F.col("cut_places").isNotNull() & F.exists(kept, lambda line: F.trim(line) != "")
-    text = F.array_join(F.when(allowed, kept).otherwise(F.col("lines")), "\n")
+    text = F.col("doc")["text"]
+
+    def without_cuts(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cut_places")
+        return F.array_join(F.transform(left, lambda place: F.get(lines, place)), "\n")
+
+    # As an element of an array the lines are split once, not for each place.
+    cut = F.when(F.col("cut_places").isNotNull(), F.transform(F.array(F.split(text, "\n")), without_cuts)[0])
+    allowed = F.translate(cut, "\n ", "") != ""
     removed = F.when(allowed, F.size("cut_places")).otherwise(0)
-    columns = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed_lines"]
-    return joined.select(*columns, removed.alias("removed_lines"))
+    done = joined.select("doc", F.when(allowed, cut).otherwise(text).alias("kept_text"), removed.alias("removed"))
+    columns = [(F.col("kept_text") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns if c != "removed_lines"]
+    return done.select(*columns, F.col("removed").alias("removed_lines"))
