@@ -49,37 +49,63 @@ def _known(features: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
     return (hit := np.nonzero(features[place] == hashes))[0], place[hit]
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, most_features: int = 4000, steps: int = 400) -> Model:
+def _pieces(texts: pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield the first text of a piece, the number of its texts, and its words' features, their sentences and the sentences' texts."""
+    first = 0
+    for chunk in texts.chunks:
+        for start, data, offsets in text_bytes(chunk):
+            hashes, sentence, _, text = _sentences(data, offsets)
+            yield first + start, len(offsets) - 1, hashes, sentence, text
+        first += len(chunk)
+
+
+def _features_by_text(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the distinct feature hashes of every text, a piece at a time, and the text that each is from."""
+    for first, count, hashes, sentence, text in _pieces(texts):
+        bounds = np.searchsorted(text[sentence], np.arange(count + 1))
+        own = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
+        yield np.concatenate(own), np.repeat(first + np.arange(count), [len(h) for h in own])
+
+
+def _choose_features(texts: pa.ChunkedArray, toxic: np.ndarray, weight: np.ndarray, share: float, most: int) -> np.ndarray:
+    """The features that stand out in toxic documents: the surplus over their expected count, in standard deviations.
+
+    Features of at least three toxic texts are found first, so that only these are counted in all texts.
+    """
+    features, bad_texts = np.zeros(0, np.uint64), np.zeros(0)
+    for hashes, text in _features_by_text(texts):
+        hashes = hashes[toxic[text] == 1]
+        merged, place = np.unique(np.concatenate([features, hashes]), return_inverse=True)
+        features, bad_texts = merged, np.bincount(place, np.concatenate([bad_texts, np.ones(len(hashes))]), len(merged))
+    features = features[bad_texts >= 3]
+    seen, bad = np.zeros(len(features)), np.zeros(len(features))
+    for hashes, text in _features_by_text(texts):
+        at, number = _known(features, hashes)
+        seen += np.bincount(number, weight[text[at]], len(features))
+        bad += np.bincount(number, (toxic * weight)[text[at]], len(features))
+    surplus = (bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1e-9)
+    chosen = np.flatnonzero(surplus > 3)
+    return features[np.sort(chosen[np.argsort(-surplus[chosen], kind="stable")][:most])]
+
+
+def fit(texts: pa.ChunkedArray, toxic: np.ndarray, weight: np.ndarray, most_features: int = 4000, steps: int = 400) -> Model:
     """Learn from labelled texts, each of which stands for `weight` others.
 
     Without both labels the model only knows the overall share.
     """
     weight = weight * (len(weight) / max(weight.sum(), 1e-9))
     share = ((toxic * weight).sum() + 0.5) / (len(toxic) + 1)
-    by_text = [np.zeros(0, np.uint64)]
-    for first, data, offsets in text_bytes(texts):
-        hashes, sentence, _, text = _sentences(data, offsets)
-        bounds = np.searchsorted(text[sentence], np.arange(len(offsets)))
-        by_text += [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
-    features, code = np.unique(np.concatenate(by_text), return_inverse=True)
-    sizes = [len(f) for f in by_text[1:]]
-    seen = np.bincount(code, np.repeat(weight, sizes), len(features))
-    bad = np.bincount(code, np.repeat(toxic * weight, sizes), len(features))
-    bad_texts = np.bincount(code, np.repeat(toxic, sizes), len(features))
-    # Keep what stands out in toxic documents: the surplus over its expected count, in standard deviations.
-    surplus = (bad - seen * share) / np.sqrt(seen * share * (1 - share) + 1e-9)
-    chosen = np.flatnonzero((bad_texts >= 3) & (surplus > 3))
-    features = features[np.sort(chosen[np.argsort(-surplus[chosen], kind="stable")][:most_features])]
+    features = _choose_features(texts, toxic, weight, share, most_features)
 
     texts_of, word_sentence, word_feature, count = [], [], [], 0
-    for first, data, offsets in text_bytes(texts):
-        hashes, sentence, _, text = _sentences(data, offsets)
+    for first, _, hashes, sentence, text in _pieces(texts):
         word, number = _known(features, hashes)
         word_sentence.append(sentence[word] + count)
         word_feature.append(number)
         texts_of.append(text + first)
         count += len(text)
-    text, at, number = (np.concatenate([*parts, np.zeros(0, np.int64)]).astype(np.int64) for parts in (texts_of, word_sentence, word_feature))
+    text, at, number = (np.concatenate([*parts, np.zeros(0, np.int64)]).astype(np.int64, copy=False) for parts in (texts_of, word_sentence, word_feature))
+    del texts_of, word_sentence, word_feature
     weights, bias = np.zeros(len(features) + 1), -5.0
     weights[-1] = bias
     moment, spread = np.zeros_like(weights), np.zeros_like(weights)
@@ -128,10 +154,7 @@ def train(docs: DataFrame, labels: DataFrame, most_documents: int = 3000, most_b
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, sample_schema)
-        order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
-        table = table.take(order).combine_chunks()
-        texts = table["text"].combine_chunks()
-        model = fit(texts, table["toxic"].to_numpy().astype(np.float64), table["weight"].to_numpy())
+        model = fit(table["text"], table["toxic"].to_numpy().astype(np.float64), table["weight"].to_numpy())
         columns = [pa.array(np.append(model.features, np.uint64(0)).view(np.int64)), pa.array(np.append(model.weights, model.bias))]
         yield pa.RecordBatch.from_arrays(columns, ["feature", "weight"])
 
@@ -139,6 +162,7 @@ def train(docs: DataFrame, labels: DataFrame, most_documents: int = 3000, most_b
     rows = (
         sample.select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int"), "weight")
         .repartition(1)
+        .sortWithinPartitions("doc_id")
         .mapInArrow(run, "feature long, weight double")
         .collect()
     )  # one row per feature, 4001 at most
