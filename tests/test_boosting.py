@@ -1,11 +1,12 @@
 """The histogram booster on small rows, and fits that don't depend on partitioning or session."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from faultline.operators.boosting import BoostedTrees, fit, sigmoid
+from faultline.operators.boosting import BoostedTrees, LeafTables, fit, sigmoid
 from faultline.operators.training import fit_models
 from faultline.session import remember
 
@@ -81,3 +82,23 @@ def test_shared_objects_end_with_their_application():
     finally:
         module._SHARED.clear()
         module._SHARED.update(kept)
+
+
+def test_leaf_tables_find_the_leaves_that_a_walk_finds():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 4)).round(2)
+    y = (np.sin(5 * x[:, 0]) + x[:, 1] * x[:, 2] > 0).astype(float)
+    preset = BoostedTrees("wide", rounds=4, learning_rate=0.3, max_depth=9, min_rows_per_leaf=3, max_leaves=200)
+    model = fit(preset, x, y, np.ones(3000))
+    assert len(model.value) > 4 * 2 * 128
+    x[0, :] = np.nan
+    x[1, 2] = np.inf
+    shorter = replace(model, roots=model.roots[:2])
+    for some in (model, shorter):
+        for row, found in zip(x[:300], last_margin(LeafTables(some), x[:300])):
+            margin = some.base
+            for node in some.roots:
+                while some.child[node, 0] != node:
+                    node = some.child[node, int(row[some.feature[node]] > some.cut[node])]
+                margin += some.value[node]
+            assert found == margin
