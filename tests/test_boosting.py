@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 from pyspark.sql import functions as F
 
-from faultline.operators.boosting import BoostedTrees, LeafTables, fit, sigmoid
+from faultline.operators.boosting import BoostedTrees, Histograms, LeafTables, fit, sigmoid
 from faultline.operators.training import fit_models
 from faultline.session import remember
 
@@ -84,6 +84,21 @@ def test_shared_objects_end_with_their_application():
         module._SHARED.update(kept)
 
 
+def test_rows_counted_by_joint_values_give_every_feature_its_histogram():
+    rng = np.random.default_rng(3)
+    value, day = rng.integers(0, 100, 20_000), rng.integers(0, 60, 20_000)
+    codes = np.column_stack([value, value > 90, day, day // 7, value // 2, rng.integers(0, 100, 20_000)]).astype(np.uint8)
+    histograms = Histograms(codes, 100)
+    assert len(histograms.bundles) <= 3
+    histograms.choose(np.array([0, 1, 3, 4, 5]))
+    stats = rng.random((3, 20_000))
+    for rows in (np.arange(20_000), np.flatnonzero(value > 30)):
+        found = histograms.over(stats, rows)
+        for i, feature in enumerate([0, 1, 3, 4, 5]):
+            expected = [np.bincount(codes[rows, feature], stat[rows], 100) for stat in stats]
+            np.testing.assert_allclose(found[:, i], expected, atol=1e-9)
+
+
 def test_leaf_tables_find_the_leaves_that_a_walk_finds():
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3000, 4)).round(2)
