@@ -99,6 +99,19 @@ def test_rows_counted_by_joint_values_give_every_feature_its_histogram():
             np.testing.assert_allclose(found[:, i], expected, atol=1e-9)
 
 
+def test_leaves_that_are_never_split_are_not_counted_again(monkeypatch):
+    counted = []
+    over = Histograms.over
+    monkeypatch.setattr(Histograms, "over", lambda self, stats, rows: counted.append(len(rows)) or over(self, stats, rows))
+    x = np.arange(100.0)[:, None]
+    y = (x[:, 0] > 70).astype(float)
+    model = fit(STUMP, x, y, np.ones(100))
+    assert counted == [100]
+    # The leaves' sums come from their parent: 71 rows of label 0 and 29 of label 1, base log odds of 0.29.
+    np.testing.assert_allclose(model.sums[:, 2], [100, 71, 29])
+    np.testing.assert_allclose(model.sums[1:, 0], [71 * 0.29, -29 * 0.71])
+
+
 def test_leaf_tables_find_the_leaves_that_a_walk_finds():
     rng = np.random.default_rng(4)
     x = rng.normal(size=(3000, 4)).round(2)
