@@ -55,3 +55,13 @@ def test_class_weights(spark):
     df = spark.createDataFrame([(1, 0), (2, 1), (3, 0), (4, 0)], "ID bigint, label int")
     assert {r["ID"]: r["weight"] for r in class_weights(df).collect()} == {1: 1.0, 2: 115.0, 3: 1.0, 4: 1.0}
     assert {r["ID"]: r["weight"] for r in class_weights(df, None).collect()}[2] == 3.0
+
+
+def test_a_fold_follows_from_a_row_alone(spark):
+    rows = spark.range(9000).select((F.col("id") % 4001).alias("ID"), (F.col("id") % 4001 % 50 == 0).cast("int").alias("label"))
+    dealt = assign_folds(rows, k=5, seed=42, ids_per_bucket=300)
+    assert not {"Join", "Exchange", "Window"} & set(dealt._jdf.queryExecution().toString().replace("(", " ").split())
+    counts = sizes(dealt.distinct())
+    for label, ids in ((0, 3920), (1, 81)):
+        per = [counts[label, fold] for fold in range(5)]
+        assert sum(per) == ids and max(per) - min(per) <= 1
